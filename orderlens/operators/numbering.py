@@ -75,17 +75,18 @@ def dense_number(
 def ordinal_within_group(
     df: DataFrame,
     group_by: list[str],
-    order_by: str,
+    order_by: str | list[str],
     ordinal_col: str,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add `ordinal_col` = 1-based position of each row within its group by `order_by`.
 
-    `order_by` must be unique within a group.  A group larger than a range
+    `order_by` (one or more columns) must be unique within a group.  A group larger than a range
     partition is split across partitions; its per-partition offsets come
     from a table with one row per (group, partition).
     """
-    keys = [F.col(c).asc_nulls_first() for c in [*group_by, order_by]]
+    order_cols = [order_by] if isinstance(order_by, str) else list(order_by)
+    keys = [F.col(c).asc_nulls_first() for c in [*group_by, *order_cols]]
     tagged = _tagged(df, keys, num_partitions).withColumn(
         "_pid", F.shiftright(F.col("_mid"), _LOW_BITS)
     )

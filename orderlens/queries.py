@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import cohort, kpis, orders, quality, star
+from orderlens.operators import evaluation
+from orderlens.plans import cohort, families, features, kpis, orders, quality, rfm, star
 from orderlens.sources.tables import Inputs
 
 
@@ -204,3 +205,126 @@ def duplicate_fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def warehouse_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _star(spark, base_dir)
     return quality.warehouse_validation(s.fact_orders, s.dim_customers, s.dim_date, s.lines)
+
+
+# --- product families and rules ---------------------------------------------
+
+def family_rules_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules in evaluation order with their validity and first problem."""
+    from orderlens.functions.families import validate_rules
+
+    return validate_rules(Inputs(spark, base_dir).family_rules)
+
+
+def product_family_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product family (or exclusion) of every current export line."""
+    i = Inputs(spark, base_dir)
+    return families.product_family_lines(i.order_lines, i.family_rules)
+
+
+# --- customers: RFM and the zero-spend cohort --------------------------------
+
+def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return orders.order_base(Inputs(spark, base_dir).order_lines)
+
+
+def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
+    return rfm.customer_rfm(_orders(spark, base_dir))
+
+
+def zero_dollar_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rfm.zero_dollar_customers(_orders(spark, base_dir))
+
+
+def zero_dollar_cohort_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rfm.zero_dollar_cohort_profile(_orders(spark, base_dir))
+
+
+def zero_cohort_discount_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rfm.zero_cohort_discount_buckets(_orders(spark, base_dir))
+
+
+def zero_cohort_top_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = Inputs(spark, base_dir)
+    lines = families.product_family_lines(i.order_lines, i.family_rules)
+    return rfm.zero_cohort_top_families(orders.order_base(i.order_lines), lines)
+
+
+def repeat_rate_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rfm.repeat_rate_summary(rfm.customer_rfm(_orders(spark, base_dir)))
+
+
+def paying_customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rfm.paying_customer_rfm(rfm.customer_rfm(_orders(spark, base_dir)))
+
+
+def rfm_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rfm.rfm_features(rfm.paying_customer_rfm(rfm.customer_rfm(_orders(spark, base_dir))))
+
+
+def rfm_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rfm.rfm_histograms(rfm.paying_customer_rfm(rfm.customer_rfm(_orders(spark, base_dir))))
+
+
+# --- modelling table, split and evaluation -----------------------------------
+
+def _modelling(spark: SparkSession, base_dir: str, literal: bool = False) -> features.Modelling:
+    i = Inputs(spark, base_dir)
+    return features.Modelling(i.order_lines, i.family_rules, literal)
+
+
+def first_order_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leakage-safe features of each customer's first order, with the repeat label."""
+    return _modelling(spark, base_dir).features
+
+
+def first_order_features_literal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-order features as earliest non-null values over all orders."""
+    return _modelling(spark, base_dir, literal=True).features
+
+
+def modelling_population_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _modelling(spark, base_dir)
+    return features.modelling_population_counts(m.orders, m.features)
+
+
+def majority_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.majority_baseline(_modelling(spark, base_dir).features)
+
+
+def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.stratified_split(_modelling(spark, base_dir).features)
+
+
+def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.stratified_folds(_modelling(spark, base_dir).features)
+
+
+def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.class_weights(features.stratified_split(_modelling(spark, base_dir).features))
+
+
+def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ROC AUC of first-order value as a repeat score."""
+    return evaluation.roc_auc(_modelling(spark, base_dir).features, "first_order_value", "repeat")
+
+
+def average_precision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average precision of first-order value as a repeat score."""
+    return evaluation.average_precision(_modelling(spark, base_dir).features, "first_order_value", "repeat")
+
+
+def roc_pr_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ROC and precision-recall points of first-order value as a repeat score."""
+    return evaluation.roc_pr_curves(_modelling(spark, base_dir).features, "first_order_value", "repeat")
+
+
+def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Discount use on the first order as a repeat prediction."""
+    return evaluation.confusion_matrix(_modelling(spark, base_dir).features, "repeat", "discount_used")
+
+
+def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classification report of discount use on the first order as a repeat prediction."""
+    return evaluation.classification_report(confusion_matrix(spark, base_dir))
