@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import evaluation
 from orderlens.plans import cohort, families, features, kpis, orders, quality, rfm, star
+from orderlens.sources import reports
 from orderlens.sources.tables import Inputs
 
 
@@ -328,3 +329,25 @@ def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classification report of discount use on the first order as a repeat prediction."""
     return evaluation.classification_report(confusion_matrix(spark, base_dir))
+
+
+# --- typed report loads ------------------------------------------------------
+
+def conversion_funnel_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted rows of the monthly funnel (month as primary key)."""
+    return reports.load_conversion_funnel(Inputs(spark, base_dir).table("conversion_funnel"))[0]
+
+
+def discount_code_sales_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted rows of the sales-by-discount-code report."""
+    return reports.load_discount_code_sales(Inputs(spark, base_dir).table("discount_code_sales"))[0]
+
+
+def channel_sales_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted rows of the sales-by-channel report."""
+    return reports.load_channel_sales(Inputs(spark, base_dir).table("channel_sales"))[0]
+
+
+def inventory_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted rows of the inventory report."""
+    return reports.load_inventory(Inputs(spark, base_dir).inventory_snapshot)[0]
