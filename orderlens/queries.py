@@ -9,9 +9,10 @@ returns a lazy DataFrame.  Building blocks live in `orderlens.plans`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.operators import evaluation
-from orderlens.plans import cohort, families, features, kpis, orders, quality, rfm, star
+from orderlens.plans import cohort, families, features, kpis, orders, quality, rfm, segmentation, star
 from orderlens.sources import reports
 from orderlens.sources.tables import Inputs
 
@@ -351,3 +352,54 @@ def channel_sales_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def inventory_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted rows of the inventory report."""
     return reports.load_inventory(Inputs(spark, base_dir).inventory_snapshot)[0]
+
+
+# --- segmentation -------------------------------------------------------------
+
+def silhouette_by_frequency_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact Euclidean silhouette of the RFM features grouped by frequency band (1, 2, 3+)."""
+    from orderlens.operators.silhouette import mean_silhouette
+
+    c = rfm.Customers(Inputs(spark, base_dir).order_lines)
+    pts = c.features.dropna(subset=segmentation.Z_COLS).join(
+        c.paying.select("email", "frequency"), on="email"
+    ).withColumn("band", F.least(F.col("frequency"), F.lit(3)).cast("int"))
+    return mean_silhouette(pts, "email", "band", segmentation.Z_COLS)
+
+
+def _segmentation(spark: SparkSession, base_dir: str) -> segmentation.Segmentation:
+    return segmentation.Segmentation(Inputs(spark, base_dir).order_lines)
+
+
+def kmeans_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inertia and exact silhouette of best-of-10 k-means for k = 2..8."""
+    return _segmentation(spark, base_dir).k_sweep()
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three named RFM segments of the paying base."""
+    return _segmentation(spark, base_dir).segments()
+
+
+def segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _segmentation(spark, base_dir).segment_profile()
+
+
+def segment_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _segmentation(spark, base_dir).heatmap()
+
+
+def customer_segments_pseudonymized(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segmentation.pseudonymised_segments(_segmentation(spark, base_dir).segments())
+
+
+def segmentation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segmentation.segmentation_summary(_segmentation(spark, base_dir))
+
+
+def segmentation_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole segmentation job; writes its files to a fresh output folder."""
+    i = Inputs(spark, base_dir)
+    return segmentation.run_segmentation(
+        i.order_lines, i.family_rules, segmentation.output_dir(spark, "segmentation")
+    )
