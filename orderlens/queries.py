@@ -403,3 +403,49 @@ def segmentation_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return segmentation.run_segmentation(
         i.order_lines, i.family_rules, segmentation.output_dir(spark, "segmentation")
     )
+
+
+# --- repeat-purchase classifier ---------------------------------------------
+
+def _classifier(spark: SparkSession, base_dir: str):
+    from orderlens.plans.classifier import RepeatClassifier
+
+    return RepeatClassifier(_modelling(spark, base_dir))
+
+
+def repeat_logreg_cv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-fold CV and held-out AUC / AP of the balanced L2 logistic model."""
+    from orderlens.plans.classifier import LOGREG
+
+    return _classifier(spark, base_dir).quality_frame(LOGREG)
+
+
+def repeat_forest_cv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-fold CV and held-out AUC / AP of the balanced random forest."""
+    from orderlens.plans.classifier import FOREST
+
+    return _classifier(spark, base_dir).quality_frame(FOREST)
+
+
+def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logistic coefficients and forest importances per encoded feature."""
+    return _classifier(spark, base_dir).feature_importances()
+
+
+def repeat_oof_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Out-of-fold repeat probabilities of both models for every modelling customer."""
+    return _classifier(spark, base_dir).out_of_fold()
+
+
+def classifier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    from orderlens.plans.classifier import classifier_summary as summary
+
+    return summary(_classifier(spark, base_dir))
+
+
+def classifier_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole classifier job; writes its files to a fresh output folder."""
+    from orderlens.plans.classifier import run_classifier
+
+    i = Inputs(spark, base_dir)
+    return run_classifier(i.order_lines, i.family_rules, segmentation.output_dir(spark, "classifier"))
