@@ -124,7 +124,12 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 def export_ingest(lines: DataFrame) -> DataFrame:
     """Current lines, typed, with their 1-based position within the order."""
-    typed = typed_lines(current_lines(lines))
+    return number_current_lines(current_lines(lines))
+
+
+def number_current_lines(current: DataFrame) -> DataFrame:
+    """Type lines that are already the current version and number them within their order."""
+    typed = typed_lines(current)
     numbered = ordinal_within_group(typed, ["order_name"], "line_uid", "line_pos")
     return numbered.select(
         "line_uid", "source_file", "order_name", "line_pos",

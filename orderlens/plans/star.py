@@ -264,3 +264,14 @@ class Star:
     @property
     def order_products(self) -> DataFrame:
         return self._get("order_products", lambda: order_products(self.current_lines, self.dim_products))
+
+    def materialize(self, key: str, path: str) -> DataFrame:
+        """Write one table of the schema to `path` and use the written copy from then on.
+
+        Later tables read the written copy, so their lineage starts at the
+        file, and a lost executor costs a re-read instead of a rebuild.
+        """
+        df = getattr(self, key)
+        df.write.mode("errorifexists").parquet(path)
+        self._memo[key] = df.sparkSession.read.parquet(path)
+        return self._memo[key]

@@ -449,3 +449,12 @@ def classifier_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
     i = Inputs(spark, base_dir)
     return run_classifier(i.order_lines, i.family_rules, segmentation.output_dir(spark, "classifier"))
+
+
+def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the whole warehouse to a fresh output folder; list what was written."""
+    from orderlens.plans.build import build_warehouse
+
+    i = Inputs(spark, base_dir)
+    return build_warehouse(i.order_lines, i.order_returns, i.inventory_snapshot,
+                           segmentation.output_dir(spark, "warehouse"))
