@@ -41,6 +41,7 @@ def build_warehouse(lines: DataFrame, returns: DataFrame, inventory: DataFrame,
     put("orders_cohort", cohort.orders_cohort(s.fact_orders, s.dim_customers))
     put("cohort_retention", cohort.cohort_retention(s.fact_orders_cohort))
     put("cohort_retention_mod12", cohort.cohort_retention_mod12(s.fact_orders_cohort))
+    put("customer_ltv_by_cohort", cohort.customer_ltv_by_cohort(s.fact_orders_cohort, s.dim_customers))
     put("customer_kpis", kpis.customer_kpis(s.dim_customers))
     put("monthly_revenue", kpis.monthly_revenue(s.fact_orders))
     put("order_behavior_metrics", kpis.order_behavior_metrics(s.fact_orders))

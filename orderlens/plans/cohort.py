@@ -15,10 +15,10 @@ are de-duplicated once (map-side combined) and then counted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.ratios import rate
+from orderlens.operators.ratios import rate, ratio
 
 
 def day_precise_months(start: Column, end: Column) -> Column:
@@ -88,3 +88,71 @@ def cohort_retention_mod12(fact_cohort: DataFrame) -> DataFrame:
         .distinct()
     )
     return _retention(cells)
+
+
+def customer_ltv_by_cohort(fact_cohort: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue per acquisition cohort and elapsed month, running totals and LTV.
+
+    Each cell (cohort month, true elapsed month offset) holds the cohort's
+    orders, buying customers, revenue and net revenue (after returns) in that
+    offset.  The cumulative columns run over the offsets in order, and
+    cumulative net revenue divided by the cohort's size is the average
+    lifetime value the cohort has reached by that month.  Offsets in which no
+    cohort customer ordered have no row; the running totals do not change
+    there.
+
+    Revenue is summed per (cohort, offset, customer) first, a map-side
+    combined aggregation, so buying customers are counted without a separate
+    COUNT DISTINCT pass.  Cohort sizes come from the customer dimension (one
+    row per customer).  The running window is partitioned by cohort and runs
+    over the aggregated cells (cohorts x offsets), never over orders.
+    """
+    net = F.col("order_revenue") + F.col("return_amount")
+    per_customer = (
+        fact_cohort.filter(F.col("cohort_month").isNotNull())
+        .groupBy("cohort_month", "cohort_index", "customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("_orders"),
+            F.sum("order_revenue").alias("_revenue"),
+            F.sum(net).alias("_net"),
+        )
+    )
+    cells = per_customer.groupBy("cohort_month", "cohort_index").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.sum("_orders").alias("orders"),
+        F.sum("_revenue").cast("decimal(18,2)").alias("revenue"),
+        F.sum("_net").cast("decimal(18,2)").alias("net_revenue"),
+    )
+    sizes = (
+        customers.filter(F.col("cohort_month").isNotNull())
+        .groupBy("cohort_month")
+        .agg(F.count(F.lit(1)).alias("cohort_size"))
+    )
+    running = (
+        Window.partitionBy("cohort_month")
+        .orderBy("cohort_index")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    with_totals = cells.join(sizes, on="cohort_month", how="left").select(
+        "cohort_month",
+        "cohort_index",
+        "cohort_size",
+        "active_customers",
+        "orders",
+        "revenue",
+        "net_revenue",
+        F.sum("revenue").over(running).alias("_cum_revenue"),
+        F.sum("net_revenue").over(running).alias("_cum_net"),
+    )
+    return with_totals.select(
+        "cohort_month",
+        "cohort_index",
+        "cohort_size",
+        "active_customers",
+        "orders",
+        "revenue",
+        "net_revenue",
+        F.col("_cum_revenue").cast("decimal(18,2)").alias("cumulative_revenue"),
+        F.col("_cum_net").cast("decimal(18,2)").alias("cumulative_net_revenue"),
+        ratio(F.col("_cum_net"), F.col("cohort_size"), 2).alias("cumulative_ltv"),
+    )

@@ -8,7 +8,7 @@ and so tolerates a state or month that holds a large share of the orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import parse
@@ -147,6 +147,54 @@ def discount_code_usage(fact: DataFrame) -> DataFrame:
     )
 
 
+def discount_reconciliation(usage: DataFrame, report: DataFrame) -> DataFrame:
+    """Discount-code use in the export beside the sales-by-discount-code report.
+
+    `usage` is `discount_code_usage` of the fact table; `report` the accepted
+    rows of the typed report load.  Report rows are keyed like the export
+    (trimmed, lower case) and summed per key, since one code can be written
+    in more than one way.  The report writes discounts as negative amounts;
+    they are negated here so both sides count a discount as positive.  A code
+    found on one side only is kept with zeros on the other, and `match_status`
+    says which side it came from.  Both sides are aggregated to one row per
+    code before the outer join, so the join never sees orders.
+    """
+    rep = report.groupBy(F.lower(F.trim(F.col("discount_name"))).alias("code_key")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("discounted_orders").alias("_orders"),
+        (-F.sum("applied_discounts")).alias("_discount"),
+        F.sum("total_sales").alias("_total_sales"),
+    )
+    joined = usage.withColumn("_in_export", F.lit(True)).join(rep, on="code_key", how="full")
+    zero = F.lit(0).cast("decimal(18,2)")
+
+    def money(c: str) -> Column:
+        return F.coalesce(F.col(c), zero).cast("decimal(18,2)")
+
+    def count(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    status = (
+        F.when(F.col("_in_export").isNull(), "report_only")
+        .when(F.col("_rows").isNull(), "export_only")
+        .otherwise("both")
+    )
+    return joined.select(
+        "code_key",
+        status.alias("match_status"),
+        count("orders").alias("export_orders"),
+        count("customers").alias("export_customers"),
+        money("revenue").alias("export_revenue"),
+        money("discount_amount").alias("export_discount_amount"),
+        count("_rows").alias("report_rows"),
+        count("_orders").alias("report_orders"),
+        money("_discount").alias("report_discount_amount"),
+        money("_total_sales").alias("report_total_sales"),
+        (count("orders") - count("_orders")).alias("orders_diff"),
+        (money("discount_amount") - money("_discount")).cast("decimal(18,2)").alias("discount_diff"),
+    )
+
+
 # Categories left out of the sell-through report.
 INVENTORY_EXCLUDED_CATEGORIES = ["Other", "Sample", "Gift Card", "Package Protection"]
 

@@ -9,6 +9,8 @@ DISTINCT wherever that is the plainest statement.
 
 from __future__ import annotations
 
+from orderlens.sources.reports_sql import DISCOUNT_CODE_SALES_LOAD_SQL
+
 
 def _int(x: str) -> str:
     return (f"CASE WHEN regexp_matches(trim({x}), '^[+-]?[0-9]+$') "
@@ -400,3 +402,52 @@ FROM (SELECT coalesce((SELECT sum(order_revenue) FROM fact), 0) AS f,
 
 DUPLICATE_FACT_ORDERS_SQL = _with(
     "SELECT order_id, count(*) AS n_rows FROM fact GROUP BY order_id HAVING count(*) > 1")
+
+CUSTOMER_LTV_BY_COHORT_SQL = _with(f"""
+, cells AS (
+  SELECT CAST(cohort_month AS DATE) AS cohort_month, cohort_index,
+    count(DISTINCT customer_id) AS active_customers, count(*) AS orders,
+    CAST(sum(order_revenue) AS DECIMAL(18,2)) AS revenue,
+    CAST(sum(order_revenue + return_amount) AS DECIMAL(18,2)) AS net_revenue
+  FROM fc WHERE cohort_month IS NOT NULL GROUP BY 1, 2),
+sizes AS (
+  SELECT CAST(date_trunc('month', first_order_date) AS DATE) AS cohort_month, count(*) AS cohort_size
+  FROM dc WHERE first_order_date IS NOT NULL GROUP BY 1),
+run AS (
+  SELECT cells.*, sizes.cohort_size,
+    sum(revenue) OVER w AS cum_revenue, sum(net_revenue) OVER w AS cum_net
+  FROM cells LEFT JOIN sizes USING (cohort_month)
+  WINDOW w AS (PARTITION BY cohort_month ORDER BY cohort_index
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT cohort_month, cohort_index, cohort_size, active_customers, orders, revenue, net_revenue,
+  CAST(cum_revenue AS DECIMAL(18,2)) AS cumulative_revenue,
+  CAST(cum_net AS DECIMAL(18,2)) AS cumulative_net_revenue,
+  {_money_avg('cum_net', 'cohort_size')} AS cumulative_ltv
+FROM run""")
+
+DISCOUNT_RECONCILIATION_SQL = _with(f"""
+, usage AS (
+  SELECT lower(trim(discount_code)) AS code_key, count(*) AS orders,
+    count(DISTINCT customer_id) AS customers, sum(order_revenue) AS revenue,
+    sum(discount_amount) AS discount_amount
+  FROM fact WHERE discount_code IS NOT NULL GROUP BY 1),
+rep AS (
+  SELECT lower(trim(discount_name)) AS code_key, count(*) AS n_rows,
+    sum(discounted_orders) AS orders, -sum(applied_discounts) AS discount_amount,
+    sum(total_sales) AS total_sales
+  FROM ({DISCOUNT_CODE_SALES_LOAD_SQL}) GROUP BY 1)
+SELECT coalesce(u.code_key, r.code_key) AS code_key,
+  CASE WHEN u.code_key IS NULL THEN 'report_only' WHEN r.code_key IS NULL THEN 'export_only'
+    ELSE 'both' END AS match_status,
+  CAST(coalesce(u.orders, 0) AS BIGINT) AS export_orders,
+  CAST(coalesce(u.customers, 0) AS BIGINT) AS export_customers,
+  CAST(coalesce(u.revenue, 0) AS DECIMAL(18,2)) AS export_revenue,
+  CAST(coalesce(u.discount_amount, 0) AS DECIMAL(18,2)) AS export_discount_amount,
+  CAST(coalesce(r.n_rows, 0) AS BIGINT) AS report_rows,
+  CAST(coalesce(r.orders, 0) AS BIGINT) AS report_orders,
+  CAST(coalesce(r.discount_amount, 0) AS DECIMAL(18,2)) AS report_discount_amount,
+  CAST(coalesce(r.total_sales, 0) AS DECIMAL(18,2)) AS report_total_sales,
+  CAST(coalesce(u.orders, 0) - coalesce(r.orders, 0) AS BIGINT) AS orders_diff,
+  CAST(coalesce(u.discount_amount, 0) - coalesce(r.discount_amount, 0) AS DECIMAL(18,2))
+    AS discount_diff
+FROM usage u FULL OUTER JOIN rep r ON u.code_key = r.code_key""")

@@ -134,6 +134,12 @@ def cohort_retention_mod12(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort.cohort_retention_mod12(_star(spark, base_dir).fact_orders_cohort)
 
 
+def customer_ltv_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, running revenue and lifetime value per cohort and elapsed month."""
+    s = _star(spark, base_dir)
+    return cohort.customer_ltv_by_cohort(s.fact_orders_cohort, s.dim_customers)
+
+
 def customer_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.customer_kpis(_star(spark, base_dir).dim_customers)
 
@@ -162,6 +168,13 @@ def discount_code_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.discount_code_usage(_star(spark, base_dir).fact_orders)
 
 
+def discount_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export discount-code use per code against the sales-by-discount-code report."""
+    usage = kpis.discount_code_usage(_star(spark, base_dir).fact_orders)
+    report = reports.load_discount_code_sales(Inputs(spark, base_dir).table("discount_code_sales"))[0]
+    return kpis.discount_reconciliation(usage, report)
+
+
 def inventory_health(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
     return kpis.inventory_health(i.inventory_snapshot, _star(spark, base_dir).dim_products)

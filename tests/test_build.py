@@ -10,7 +10,7 @@ from orderlens.sources.tables import Inputs
 
 CHECKED = [
     "dim_customers", "fact_orders", "fact_orders_cohort", "dim_date", "dim_location", "dim_products",
-    "order_products", "cohort_retention", "customer_kpis", "monthly_revenue", "geographic_performance",
+    "order_products", "cohort_retention", "customer_ltv_by_cohort", "customer_kpis", "monthly_revenue", "geographic_performance",
     "discount_code_usage", "inventory_health", "warehouse_validation", "junk_line_names",
 ]
 
