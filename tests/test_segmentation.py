@@ -92,6 +92,22 @@ def test_kmeans_sweep_is_a_local_optimum_with_exact_inertia(spark):
     assert np.allclose(again.centers, fits[3].centers)
 
 
+
+def test_kmeans_partial_sums_in_spark_equal_driver_sums(spark, monkeypatch):
+    from orderlens.operators import clustering
+
+    rng = np.random.default_rng(5)
+    x = np.vstack([rng.normal(c, 0.7, (40, 3)) for c in (0.0, 2.0, 5.0)])
+    df = spark.createDataFrame([(f"p{i}", *map(float, v)) for i, v in enumerate(x)], ["id", "a", "b", "c"])
+    pts = prepare_points(df, ["a", "b", "c"], num_partitions=5)
+    on_driver = fit_sweep(pts, 3, [2, 3], seed=7, restarts=2)
+    monkeypatch.setattr(clustering, "_DRIVER_SUM_ROWS", 0)
+    in_spark = fit_sweep(pts, 3, [2, 3], seed=7, restarts=2)
+    for k in (2, 3):
+        assert np.allclose(on_driver[k].centers, in_spark[k].centers)
+        assert math.isclose(on_driver[k].inertia, in_spark[k].inertia, rel_tol=1e-9)
+        assert on_driver[k].iterations == in_spark[k].iterations
+
 def test_cluster_naming_rules():
     profile = [
         {"cluster_id": 0, "recency": 700.0, "frequency": 1.0, "monetary": 60.0},
