@@ -195,6 +195,47 @@ def discount_reconciliation(usage: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
+def funnel_conversion(funnel: DataFrame, fact: DataFrame) -> DataFrame:
+    """Monthly conversion funnel with stage rates, beside the export's orders of the month.
+
+    `funnel` is the accepted rows of the typed funnel load (one row per
+    month).  Stage rates are cart additions per session, checkouts reached
+    per cart addition and completed checkouts per checkout reached, to 4
+    places; the conversion rate is recomputed from the counts to the
+    report's 8 places and shown beside the reported one.  `export_orders`
+    counts fact orders dated in the funnel row's calendar month, so
+    `orders_per_completed_checkout` relates the shop's own completed
+    checkouts to the orders the export holds.  The fact table is reduced to
+    one row per month before the join.
+    """
+    dated = fact.filter(F.col("order_date_key").isNotNull())
+    per_month = dated.groupBy(F.trunc("order_date_key", "MM").alias("_m")).agg(
+        F.count(F.lit(1)).alias("_orders")
+    )
+    joined = funnel.withColumn("_m", F.trunc("month", "MM")).join(per_month, on="_m", how="left")
+    sessions = F.col("sessions")
+    carts = F.col("sessions_cart_additions")
+    reached = F.col("sessions_reached_checkout")
+    completed = F.col("sessions_completed_checkout")
+    orders = F.coalesce(F.col("_orders"), F.lit(0)).cast("bigint")
+    recomputed = rate(completed, sessions, 8)
+    return joined.select(
+        "month",
+        "sessions",
+        "sessions_cart_additions",
+        "sessions_reached_checkout",
+        "sessions_completed_checkout",
+        rate(carts, sessions, 4).alias("cart_rate"),
+        rate(reached, carts, 4).alias("checkout_rate"),
+        rate(completed, reached, 4).alias("completion_rate"),
+        recomputed.alias("conversion_rate"),
+        F.col("conversion_rate").alias("reported_conversion_rate"),
+        (recomputed - F.col("conversion_rate")).cast("decimal(12,8)").alias("conversion_rate_diff"),
+        orders.alias("export_orders"),
+        rate(orders, completed, 3).alias("orders_per_completed_checkout"),
+    )
+
+
 # Categories left out of the sell-through report.
 INVENTORY_EXCLUDED_CATEGORIES = ["Other", "Sample", "Gift Card", "Package Protection"]
 

@@ -9,7 +9,7 @@ DISTINCT wherever that is the plainest statement.
 
 from __future__ import annotations
 
-from orderlens.sources.reports_sql import DISCOUNT_CODE_SALES_LOAD_SQL
+from orderlens.sources.reports_sql import CONVERSION_FUNNEL_LOAD_SQL, DISCOUNT_CODE_SALES_LOAD_SQL
 
 
 def _int(x: str) -> str:
@@ -451,3 +451,30 @@ SELECT coalesce(u.code_key, r.code_key) AS code_key,
   CAST(coalesce(u.discount_amount, 0) - coalesce(r.discount_amount, 0) AS DECIMAL(18,2))
     AS discount_diff
 FROM usage u FULL OUTER JOIN rep r ON u.code_key = r.code_key""")
+
+FUNNEL_CONVERSION_SQL = _with(f"""
+, per_month AS (
+  SELECT CAST(date_trunc('month', order_date_key) AS DATE) AS m, count(*) AS orders
+  FROM fact WHERE order_date_key IS NOT NULL GROUP BY 1),
+f AS (
+  SELECT fl.month, CAST(fl.sessions AS BIGINT) AS sessions,
+    CAST(fl.sessions_cart_additions AS BIGINT) AS sessions_cart_additions,
+    CAST(fl.sessions_reached_checkout AS BIGINT) AS sessions_reached_checkout,
+    CAST(fl.sessions_completed_checkout AS BIGINT) AS sessions_completed_checkout,
+    fl.conversion_rate, coalesce(pm.orders, 0) AS export_orders
+  FROM ({CONVERSION_FUNNEL_LOAD_SQL}) fl
+  LEFT JOIN per_month pm ON pm.m = CAST(date_trunc('month', fl.month) AS DATE))
+SELECT month, CAST(sessions AS INTEGER) AS sessions,
+  CAST(sessions_cart_additions AS INTEGER) AS sessions_cart_additions,
+  CAST(sessions_reached_checkout AS INTEGER) AS sessions_reached_checkout,
+  CAST(sessions_completed_checkout AS INTEGER) AS sessions_completed_checkout,
+  {_rate('sessions_cart_additions', 'sessions', 4)} AS cart_rate,
+  {_rate('sessions_reached_checkout', 'sessions_cart_additions', 4)} AS checkout_rate,
+  {_rate('sessions_completed_checkout', 'sessions_reached_checkout', 4)} AS completion_rate,
+  {_rate('sessions_completed_checkout', 'sessions', 8)} AS conversion_rate,
+  conversion_rate AS reported_conversion_rate,
+  CAST({_rate('sessions_completed_checkout', 'sessions', 8)} - conversion_rate AS DECIMAL(12,8))
+    AS conversion_rate_diff,
+  CAST(export_orders AS BIGINT) AS export_orders,
+  {_rate('export_orders', 'sessions_completed_checkout', 3)} AS orders_per_completed_checkout
+FROM f""")

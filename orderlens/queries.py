@@ -175,6 +175,12 @@ def discount_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.discount_reconciliation(usage, report)
 
 
+def funnel_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly funnel stage rates and conversion beside the export's orders per month."""
+    funnel = reports.load_conversion_funnel(Inputs(spark, base_dir).table("conversion_funnel"))[0]
+    return kpis.funnel_conversion(funnel, _star(spark, base_dir).fact_orders)
+
+
 def inventory_health(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
     return kpis.inventory_health(i.inventory_snapshot, _star(spark, base_dir).dim_products)

@@ -41,6 +41,7 @@ CASES = [
     ("discount_code_usage", W.DISCOUNT_CODE_USAGE_SQL),
     ("discount_reconciliation", W.DISCOUNT_RECONCILIATION_SQL),
     ("customer_ltv_by_cohort", W.CUSTOMER_LTV_BY_COHORT_SQL),
+    ("funnel_conversion", W.FUNNEL_CONVERSION_SQL),
     ("inventory_health", W.INVENTORY_HEALTH_SQL),
     ("grain_check", W.GRAIN_CHECK_SQL),
     ("orders_without_customer", W.ORDERS_WITHOUT_CUSTOMER_SQL),
