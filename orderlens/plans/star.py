@@ -19,7 +19,7 @@ Design notes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import geography, parse, products
@@ -151,13 +151,14 @@ def dim_date(fact: DataFrame) -> DataFrame:
 def dim_location(fact: DataFrame) -> DataFrame:
     """One row per distinct non-empty state text with census and market rollups.
 
-    The distinct state texts are a few hundred at most (codes plus their
-    spelling variants), so a single ordered window numbers them.
+    The state is free text in the export, so its distinct values are numbered
+    like the other dimension keys (range partitions plus offsets), not by a
+    single ordered window.
     """
     states = fact.filter(F.col("state").isNotNull() & (F.col("state") != "")).select("state").distinct()
     s = F.col("state")
-    return states.select(
-        F.row_number().over(Window.orderBy("state")).cast("bigint").alias("location_id"),
+    return dense_number(states, ["state"], "location_id").select(
+        F.col("location_id").cast("bigint").alias("location_id"),
         "state",
         geography.census_division(s).alias("division"),
         geography.census_region(s).alias("region"),
