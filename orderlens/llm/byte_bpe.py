@@ -24,12 +24,12 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyarrow import parquet
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.shared_files import file_system, new_folder
+from orderlens.llm.shared_files import file_system, read_part, write_by_part
 from orderlens.llm.words import mix
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -139,11 +139,8 @@ class _Dictionary:
 
     def __init__(self, folder: str, part: int, ranks: str):
         self.encode, self.ranks = None, ranks
-        system, path = file_system(f"{folder}/part={part}")
-        keys, ids = np.zeros(0, np.int64), []
-        if system.get_file_info(path).type.name == "Directory":
-            table = parquet.read_table(path, columns=["key", "ids"], filesystem=system, partitioning=None)
-            keys, ids = table["key"].to_numpy(), table["ids"].to_pylist()
+        table = read_part(folder, part, {"key": pa.int64(), "ids": pa.binary()})
+        keys, ids = table["key"].to_numpy(), table["ids"].to_pylist()
         self._set(keys.view(np.uint64), ids)
 
     def _set(self, keys: np.ndarray, ids: list[bytes]) -> None:
@@ -198,14 +195,12 @@ def encode(documents: DataFrame, ranks: str, keep: tuple[str, ...] = ("doc_id",)
     columns `keep` and `ids`, one row per row; null and empty texts have no ids.
     Strings of special tokens are ordinary text.  Repeated rows are encoded alike.
     """
-    folder = new_folder(documents.sparkSession)
     texts = documents.select(*keep, "text")
-    (
+    folder = write_by_part(
         texts.mapInPandas(_distinct_words, "part int, key long, word string")
         .groupBy("key").agg(F.first("word").alias("word"), F.collect_set("part").alias("parts"))
         .mapInPandas(_encode_words(ranks), "key long, parts array<int>, ids binary")
         .select(F.explode("parts").alias("part"), "key", "ids")
-        .repartition("part").write.partitionBy("part").parquet(folder)
     )
     kept = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in keep)
     return texts.mapInPandas(_encode_texts(folder, ranks, list(keep)), f"{kept}, ids binary")
