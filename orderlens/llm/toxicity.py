@@ -31,7 +31,7 @@ IDENTITY_TERMS = (
 )
 
 MAX_TRAINING_ROWS = 20_000  # labelled texts that a model learns from, at most
-SPACE = 1 << 22  # feature hashes
+SPACE = 1 << 20  # feature hashes
 KEPT = 4096  # features of a model: those that tell the classes apart best
 LEAST_TEXTS = 3  # texts that a feature must occur in to be kept
 BEGINNINGS = (4, 5)  # lengths of word beginnings that are features too
@@ -106,19 +106,21 @@ def _learn(found: list[np.ndarray], toxic: np.ndarray, swaps: list[tuple[str, st
     rows, ones = len(toxic), float(toxic.sum())
     if not rows or not 0 < ones < rows:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log((ones + 0.5) / (rows - ones + 0.5))))
-    row = np.repeat(np.arange(rows), [len(f) for f in found])
-    every = np.concatenate(found)
-    total, with_toxic = np.bincount(every, minlength=SPACE), np.bincount(every, toxic[row], SPACE)
+    total, with_toxic = np.zeros(SPACE, np.int32), np.zeros(SPACE, np.int32)
+    for own, mark in zip(found, toxic, strict=True):  # a text has each feature once
+        total[own] += 1
+        if mark:
+            with_toxic[own] += 1
     in_toxic, in_clean = (with_toxic + 0.5) / (ones + 1), (total - with_toxic + 0.5) / (rows - ones + 1)
     ratio = np.log(in_toxic / in_clean)
     gain = np.where(total >= LEAST_TEXTS, np.abs((in_toxic - in_clean) * ratio), 0)
     features = np.sort(np.argsort(-gain, kind="stable")[:KEPT])
     features = features[gain[features] > 0]
     scale, size = np.clip(ratio[features], -4, 4), len(features)
-    position = np.full(SPACE, -1)
+    position = np.full(SPACE, -1, np.int32)
     position[features] = np.arange(size)
-    at = position[every]
-    row, at = row[at >= 0], at[at >= 0]
+    kept = [own[own >= 0] for own in (position[f] for f in found)]
+    row, at = np.repeat(np.arange(rows), [len(own) for own in kept]), np.concatenate(kept)
 
     def change(term: str, other: str) -> np.ndarray:
         out = np.zeros(size)
