@@ -7,7 +7,7 @@ rules mark a line as not a product; otherwise the first holding family rule
 by priority names the family, else the fallback family.
 
 The rule table is configuration (a handful of rows).  It is read to the
-driver once, bounded by `MAX_RULES`, and turned into a nested CASE
+driver once and turned into a nested CASE
 expression that runs inside whole-stage code generation; no Python runs per
 line.
 """
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 # Rule fields and the export columns they read.
 RULE_FIELDS = {"name": "lineitem_name", "sku": "lineitem_sku", "vendor": "vendor"}
 RULE_KINDS = ("exclude", "family", "fallback")
-MAX_RULES = 10_000
 
 
 @dataclass(frozen=True)
@@ -36,9 +35,6 @@ class Rule:
 
 def collect_rules(rules: DataFrame) -> list[Rule]:
     """Read the (small) rule table to the driver in evaluation order."""
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"{n} family rules exceed the limit of {MAX_RULES}")
     out = []
     for r in rules.collect():
         conds = tuple(
@@ -130,7 +126,7 @@ def validate_rules(rules: DataFrame) -> DataFrame:
 
 def require_valid_rules(rules: DataFrame) -> list[Rule]:
     """Fail when any rule is invalid; return the rules in evaluation order."""
-    bad = validate_rules(rules).filter(~F.col("valid")).limit(5).collect()
+    bad = validate_rules(rules).filter(~F.col("valid")).collect()
     if bad:
         detail = "; ".join(f"rule {r['rule_id']}: {r['problem']}" for r in bad)
         raise ValueError(f"invalid product-family rules: {detail}")

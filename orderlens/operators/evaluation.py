@@ -79,7 +79,7 @@ def roc_auc(df: DataFrame, score: str, label: str) -> DataFrame:
     p = F.coalesce(F.col("positives"), F.lit(0)).cast("bigint")
     q = F.coalesce(F.col("negatives"), F.lit(0)).cast("bigint")
     return agg.select(
-        F.when((p > 0) & (q > 0), F.col("_credit") / (p * q)).cast("double").alias("auc"),
+        F.when((p > 0) & (q > 0), F.col("_credit") / (p.cast("double") * q.cast("double"))).cast("double").alias("auc"),
         p.alias("positives"),
         q.alias("negatives"),
     )

@@ -10,7 +10,7 @@ Fitting is Spark ML (`LogisticRegression`, `RandomForestClassifier`) on an
 assembled feature vector, so it is distributed over the customers.  What
 reaches the driver is bounded by the model, not the data: per-class counts
 (two rows), numeric means and deviations (three), the category levels
-(checked against `MAX_LEVELS`), coefficients and importances (one value per
+(regions and seasons), coefficients and importances (one value per
 encoded feature).
 
 Encoding, fitted on the rows a model is trained on:
@@ -58,12 +58,9 @@ LR_C = 1.0
 LR_MAX_ITER = 1000
 RF_TREES = 400
 RF_MIN_LEAF = 5
-# Trees stop at this depth when the leaf-size floor has not stopped them first.
-RF_MAX_DEPTH = 12
+RF_MAX_DEPTH = 30  # the most that Spark ML allows; the leaf size stops trees before
+RF_MEMORY_MB = 1024  # for the histograms of the nodes that are split in one pass
 SEED = 42
-# Category levels are collected to name the one-hot columns; more than this
-# means a free-text field was passed as a category.
-MAX_LEVELS = 1000
 LOGREG = "logreg"
 FOREST = "random_forest"
 
@@ -80,11 +77,7 @@ class Encoder:
         self.scales = {c: (float(stats[f"s_{c}"]) if stats[f"s_{c}"] else 1.0) for c in NUMERIC}
         self.levels: dict[str, list[str]] = {}
         for c in CATEGORICAL:
-            distinct = fit_rows.select(c).where(F.col(c).isNotNull()).distinct().limit(MAX_LEVELS + 1)
-            values = sorted(r[0] for r in distinct.collect())
-            if len(values) > MAX_LEVELS:
-                raise ValueError(f"{c} has more than {MAX_LEVELS} levels")
-            self.levels[c] = values
+            self.levels[c] = sorted(r[0] for r in fit_rows.select(c).where(F.col(c).isNotNull()).distinct().collect())
 
     @property
     def feature_names(self) -> list[str]:
@@ -135,7 +128,7 @@ def fit(kind: str, fit_rows: DataFrame):
         est = RandomForestClassifier(
             featuresCol="features", labelCol="label", weightCol="w",
             numTrees=RF_TREES, minInstancesPerNode=RF_MIN_LEAF, featureSubsetStrategy="sqrt",
-            maxDepth=RF_MAX_DEPTH, seed=SEED,
+            maxDepth=RF_MAX_DEPTH, maxMemoryInMB=RF_MEMORY_MB, cacheNodeIds=True, seed=SEED,
         )
     return encoder, est.fit(data)
 
@@ -167,15 +160,17 @@ class RepeatClassifier:
 
     def __init__(self, modelling: Modelling):
         self.modelling = modelling
-        feats = modelling.features
+        # Split, folds and every fit start from the features: cut their lineage once,
+        # spread over all cores.
+        cores = modelling.features.sparkSession.sparkContext.defaultParallelism
+        feats = modelling.features = modelling.features.repartition(cores, "email").checkpoint(eager=True)
         self.split = stratified_split(feats)
         folds = stratified_folds(feats)
         table = (
             feats.join(self.split.select("email", "part"), on="email")
             .join(folds.select("email", "fold"), on="email", how="left")
         )
-        # Every fold fit re-reads the table: cut its lineage once.
-        self.table = table.checkpoint(eager=True)
+        self.table = table.repartition(cores, "email").checkpoint(eager=True)
         self.train = self.table.filter(F.col("part") == "train")
         self.test = self.table.filter(F.col("part") == "test")
         self._final: dict[str, tuple] = {}
@@ -236,7 +231,7 @@ class RepeatClassifier:
         """Every modelling customer scored by both models fitted without its fold."""
         feats = self.modelling.features
         folds = whole_table_folds(feats).select("email", "fold")
-        table = feats.join(folds, on="email").checkpoint(eager=True)
+        table = feats.join(folds, on="email").repartition(feats.rdd.getNumPartitions(), "email").checkpoint(eager=True)
         parts = []
         for f in range(N_FOLDS):
             held, rest = table.filter(F.col("fold") == f), table.filter(F.col("fold") != f)

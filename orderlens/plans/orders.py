@@ -22,11 +22,10 @@ order-grain rows cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import parse, products
-from orderlens.operators.numbering import ordinal_within_group
 
 # Order-level fields resolved as first non-null by line_uid within an order's current lines.
 ORDER_FIELDS = [
@@ -130,7 +129,7 @@ def export_ingest(lines: DataFrame) -> DataFrame:
 def number_current_lines(current: DataFrame) -> DataFrame:
     """Type lines that are already the current version and number them within their order."""
     typed = typed_lines(current)
-    numbered = ordinal_within_group(typed, ["order_name"], "line_uid", "line_pos")
+    numbered = typed.withColumn("line_pos", F.row_number().over(Window.partitionBy("order_name").orderBy("line_uid")))
     return numbered.select(
         "line_uid", "source_file", "order_name", "line_pos",
         (F.col("line_pos") == 1).alias("is_first"),

@@ -9,9 +9,11 @@ that do not parse can be quarantined rather than lost.
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Export header in file order, snake case (80 text columns after line_uid).
@@ -106,28 +108,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_export_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read raw export CSV files (header row, quoted multi-line notes).
 
-    `source_file` is taken from the file name.  CSV rows carry no stable
-    position, so `line_uid` is assigned from the file name and the row's byte
-    block plus a per-partition counter; use it for ordering within one read
-    only.  `multiLine` parsing cannot split a file, so parallelism comes from
-    the number of files.
+    The header's names must be those of the export, in order; case, blanks and
+    signs in them don't matter.  `source_file` is the file name, and `line_uid`
+    orders rows by file name, then by position in the file.  `multiLine` parsing
+    cannot split a file, so parallelism comes from the number of files.
     """
-    from pyspark.sql import functions as F
-
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_TEXT_COLUMNS[1:]])
-    raw = (
-        spark.read.schema(text_schema)
-        .option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("enforceSchema", False)
-        .csv(paths)
-    )
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_uid"),
-        F.col("_metadata.file_name").alias("source_file"),
-        *[F.col(c) for c in EXPORT_TEXT_COLUMNS[1:]],
-    )
+    columns = EXPORT_TEXT_COLUMNS[1:]
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    for path in [paths] if isinstance(paths, str) else paths:
+        header = [re.sub(r"[^a-z0-9]+", "_", c.strip().lower()) for c in reader.csv(path).columns]
+        if header != columns:
+            raise ValueError(f"{path}: the header differs from the export's: {sorted(set(header) ^ set(columns)) or 'other order'}")
+    raw = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns])).csv(paths)
+    rows = raw.select(F.col("_metadata.file_name").alias("source_file"), F.monotonically_increasing_id().alias("_row"), *columns)
+    # One name for each export file; a file lies in one partition, so the id's lower 33 bits follow its rows.
+    names = sorted(r[0] for r in rows.select("source_file").distinct().collect())
+    number = F.create_map(*[F.lit(x) for pair in zip(names, range(len(names)), strict=True) for x in pair]) if names else F.create_map()
+    uid = F.shiftleft(F.element_at(number, F.col("source_file")).cast("long"), 33) + F.col("_row").bitwiseAND((1 << 33) - 1)
+    return rows.select(uid.alias("line_uid"), "source_file", *columns)
 
 
 @dataclass

@@ -5,9 +5,9 @@ repeats orders that were already ingested.  The stream reads the landing
 folder as Parquet with the fixed export schema (never inferred) and, per
 micro-batch, appends the batch's lines to a line log partitioned by
 `batch_id`.  The table readers use is the current-version view of the log:
-each order's rows from its latest export file (and, should one file land
-twice, from the latest batch that carried it), typed and numbered exactly
-as the batch ingest does.  A late file holding an order therefore replaces
+each order's rows from its latest export file, from all batches that carried
+parts of it, typed and numbered exactly as the batch ingest does; a file that
+lands twice counts once, by line_uid.  A late file holding an order therefore replaces
 all of that order's earlier rows, and orders it does not hold are untouched.
 
 Exactly once: the file source records the files of each batch in the
@@ -83,11 +83,9 @@ def start_ingest(
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ingested table: current lines of every order seen so far, typed and numbered."""
     log = spark.read.parquet(_log_path(table_dir))
-    latest = log.groupBy("name").agg(
-        F.max_by(F.struct("source_file", "batch_id"), F.struct("source_file", "batch_id")).alias("_v")
-    ).select("name", F.col("_v.source_file").alias("source_file"), F.col("_v.batch_id").alias("batch_id"))
-    current = log.join(latest, on=["name", "source_file", "batch_id"], how="left_semi")
-    return number_current_lines(current.drop("batch_id"))
+    latest = log.groupBy("name").agg(F.max("source_file").alias("source_file"))
+    current = log.join(latest, on=["name", "source_file"], how="left_semi")
+    return number_current_lines(current.drop("batch_id").dropDuplicates(["line_uid"]))
 
 
 def ingest_available(

@@ -14,10 +14,13 @@ from orderlens.operators.silhouette import mean_silhouette, mean_silhouettes, po
 from orderlens.plans.segmentation import (
     FREEBIE,
     LAPSED_ONE_TIME,
+    LAPSING_HIGH_VALUE,
     LOYAL,
+    ONE_AND_DONE,
+    RECENT_HIGH_VALUE,
     RECENT_ONE_TIME,
     Z_COLS,
-    name_clusters,
+    with_cluster_names,
 )
 
 
@@ -72,7 +75,7 @@ def test_kmeans_sweep_is_a_local_optimum_with_exact_inertia(spark):
     rng = np.random.default_rng(11)
     x = np.vstack([rng.normal(c, 0.5, (30, 3)) for c in (0.0, 3.0, 6.0)])
     df = spark.createDataFrame([(f"p{i}", *map(float, v)) for i, v in enumerate(x)], ["id", "a", "b", "c"])
-    pts = prepare_points(df, ["a", "b", "c"], num_partitions=4)
+    pts = prepare_points(df, ["a", "b", "c"], "id", num_partitions=4)
     fits = fit_sweep(pts, 3, [2, 3, 4], seed=42, restarts=3)
     for k, f in fits.items():
         centers = f.centers
@@ -92,36 +95,29 @@ def test_kmeans_sweep_is_a_local_optimum_with_exact_inertia(spark):
     assert np.allclose(again.centers, fits[3].centers)
 
 
+def test_kmeans_gives_the_same_centres_whatever_the_row_order(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"p{i}", *map(float, rng.normal(i % 3 * 3, 0.7, 3))) for i in range(120)]
+    frames = [spark.createDataFrame(r, ["id", "a", "b", "c"]).repartition(n) for r, n in ((rows, 2), (rows[::-1], 7))]
+    one, other = (fit_sweep(prepare_points(f, ["a", "b", "c"], "id", 4), 3, [3], seed=7, restarts=2)[3] for f in frames)
+    assert np.allclose(one.centers, other.centers)
 
-def test_kmeans_partial_sums_in_spark_equal_driver_sums(spark, monkeypatch):
-    from orderlens.operators import clustering
 
-    rng = np.random.default_rng(5)
-    x = np.vstack([rng.normal(c, 0.7, (40, 3)) for c in (0.0, 2.0, 5.0)])
-    df = spark.createDataFrame([(f"p{i}", *map(float, v)) for i, v in enumerate(x)], ["id", "a", "b", "c"])
-    pts = prepare_points(df, ["a", "b", "c"], num_partitions=5)
-    on_driver = fit_sweep(pts, 3, [2, 3], seed=7, restarts=2)
-    monkeypatch.setattr(clustering, "_DRIVER_SUM_ROWS", 0)
-    in_spark = fit_sweep(pts, 3, [2, 3], seed=7, restarts=2)
-    for k in (2, 3):
-        assert np.allclose(on_driver[k].centers, in_spark[k].centers)
-        assert math.isclose(on_driver[k].inertia, in_spark[k].inertia, rel_tol=1e-9)
-        assert on_driver[k].iterations == in_spark[k].iterations
-
-def test_cluster_naming_rules():
-    profile = [
-        {"cluster_id": 0, "recency": 700.0, "frequency": 1.0, "monetary": 60.0},
-        {"cluster_id": 1, "recency": 200.0, "frequency": 1.1, "monetary": 90.0},
-        {"cluster_id": 2, "recency": 300.0, "frequency": 2.4, "monetary": 200.0},
-    ]
-    assert name_clusters(profile) == {0: LAPSED_ONE_TIME, 1: RECENT_ONE_TIME, 2: LOYAL}
-    dup = [
-        {"cluster_id": 0, "recency": 10.0, "frequency": 1.0, "monetary": 1.0},
-        {"cluster_id": 1, "recency": 20.0, "frequency": 1.0, "monetary": 2.0},
-        {"cluster_id": 2, "recency": 30.0, "frequency": 1.0, "monetary": 80.0},
-    ]
-    names = name_clusters(dup)
-    assert names[0] == f"{FREEBIE} (1)" and names[1] == FREEBIE
+def _names(spark, rows):
+    profile = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(rows)], "cluster_id int, recency double, frequency double, monetary double")
+    return {r["cluster_id"]: r["cluster_name"] for r in with_cluster_names(profile).collect()}
+
+
+def test_names_of_one_two_and_more_one_time_clusters(spark):
+    assert _names(spark, [(90, 1, 50), (300, 2.4, 200)]) == {0: ONE_AND_DONE, 1: LOYAL}
+    assert _names(spark, [(700, 1, 60), (200, 1.1, 90), (300, 2.4, 200)]) == {0: LAPSED_ONE_TIME, 1: RECENT_ONE_TIME, 2: LOYAL}
+    assert _names(spark, [(10, 1, 20), (20, 1, 80), (30, 1, 50)]) == {0: RECENT_ONE_TIME, 1: RECENT_HIGH_VALUE, 2: LAPSING_HIGH_VALUE}
+
+
+def test_clusters_of_one_name_are_numbered_but_for_the_last(spark):
+    assert _names(spark, [(10, 1, 1), (20, 1, 2), (30, 1, 80)]) == {0: f"{FREEBIE} (1)", 1: FREEBIE, 2: ONE_AND_DONE}
+    four = _names(spark, [(40, 1, 10), (10, 1, 90), (20, 1, 80), (30, 1, 20)])
+    assert four == {1: f"{RECENT_HIGH_VALUE} (1)", 2: RECENT_HIGH_VALUE, 3: f"{LAPSED_ONE_TIME} (1)", 0: LAPSED_ONE_TIME}
 
 
 @pytest.fixture(scope="module")
