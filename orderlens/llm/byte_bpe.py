@@ -39,7 +39,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Code points with the Unicode property White_Space.
 _WHITE = (*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288)
 _LETTER, _NUMBER, _SPACE, _SIGN, _END = range(5)
-_PIECE = 1 << 20  # characters split at a time
+_PIECE = 1 << 18  # characters split at a time
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -31,7 +31,7 @@ HISTORY_SHARE = 1e-5  # of all training tokens: words that are at least so frequ
 DISCOUNT = 0.75  # taken from each count of a pair and given to the root
 END = np.uint64(0x9D8E_11AD_5B0C_F3E1)  # the token that ends a text, and the history of its first word
 _PAIR = 1 << 17  # more than there are histories
-_MERGE = 1 << 22
+_MERGE = 1 << 21
 
 
 def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.llm.storage import small_batches
 from orderlens.session import checkpoint_dir
 
 
@@ -26,6 +27,7 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
 
 def write_by_part(rows: DataFrame) -> str:
     """Write a table with a column `part`, the number of the partition that needs each row; returns the folder."""
+    small_batches(rows.sparkSession)
     folder = new_folder(rows.sparkSession)
     rows.repartition("part").write.partitionBy("part").parquet(folder)
     return folder

@@ -5,20 +5,33 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.session import checkpoint_dir
 
+BATCH_ROWS, BATCH_BYTES = 1000, 1 << 22
 FILTER_SLOTS = 1 << 17  # 64 bits each: one megabyte of bits, whatever the input
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python in small batches.
+
+    Texts may be long; Spark's own limits allow tens of megabytes a batch, of which a task
+    holds several copies.  Smaller limits that are set already stay.
+    """
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{BATCH_BYTES}b")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write a table under the session's shared checkpoint folder and read it back.
 
     This cuts the lineage like a checkpoint, but computes the rows once and
     lets later steps read single columns.
     """
+    small_batches(rows.sparkSession)
     path = f"{checkpoint_dir(rows.sparkSession)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

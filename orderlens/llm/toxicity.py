@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.storage import small_batches
+
 #: Identity terms by kind; a term is swapped for the others of its kind.
 IDENTITY_TERMS = (
     ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist"),
@@ -158,6 +160,7 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows)
     )
     terms = {t for group in groups for t in group}
+    small_batches(documents.sparkSession)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

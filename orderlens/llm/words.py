@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_PIECE = 1 << 20  # bytes hashed at a time; bounds the memory of temporary arrays
+_PIECE = 1 << 19  # bytes hashed at a time; bounds the memory of temporary arrays
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
@@ -88,7 +88,7 @@ class WordHasher:
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
     def texts(self, texts: Iterable[str | None]) -> Iterator[HashedTexts]:
-        """Hash texts in groups of about a megabyte; a null text has no words."""
+        """Hash texts in groups of about half a megabyte; a null text has no words."""
         group: list[bytes] = []
         size = first = seen = 0
         for text in texts:
