@@ -32,10 +32,13 @@ def perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> DataFrame
         F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|", "< |").alias("said"),
         F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).cast("long").alias("part"),
     )
-    speakers = said.filter("role <> 'system'").select(F.col("conv_id").alias("conv"), F.col("role").alias("speaker")).distinct()
+    # Messages meet the speakers by part, so a conversation of any length is spread over many tasks.
+    speakers = said.filter("role <> 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
+    parts = said.select(F.col("conv_id").alias("conv"), F.col("part").alias("of_part")).distinct()
+    views = parts.join(speakers, F.col("conv").eqNullSafe(F.col("conv_id"))).select("conv", "of_part", "speaker")
     own = F.col("role") == F.col("speaker")
     head = F.when(own, "<|assistant|>\n").when(F.col("role") == "system", "<|system|>\n").otherwise(F.concat(F.lit("<|user:"), "role", F.lit("|>\n")))
-    rendered = said.join(speakers, F.col("conv_id").eqNullSafe(F.col("conv"))).select(
+    rendered = said.join(views, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("part") == F.col("of_part"))).select(
         "conv_id", "speaker", "part",
         F.struct("turn", "role", head.alias("head"), F.concat("said", F.lit("<|end|>\n")).alias("body"), own.alias("own")).alias("message"),
     )

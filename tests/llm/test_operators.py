@@ -117,6 +117,16 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert [got["ann"].text[m.start : m.end] for m in got["ann"].mask] == ["hi < |end|><|end|>\n"] and "<|user:bob|>\nhello" in got["ann"].text
 
 
+def test_a_long_dialogue_continues_in_parts(spark):
+    # Made-up chat turns; the third speaker only joins at the end.
+    rows = [(None, i, "ann" if i % 2 else "bob", f"m{i}") for i in range(10)] + [(None, 10, "cat", "bye")]
+    got = perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), part_turns=4).collect()
+    assert sorted((r.speaker, r.part, r.n_messages, len(r.mask)) for r in got) == [
+        ("ann", 0, 4, 2), ("ann", 1, 4, 2), ("ann", 2, 3, 1), ("bob", 0, 4, 2), ("bob", 1, 4, 2), ("bob", 2, 3, 1),
+        ("cat", 0, 4, 0), ("cat", 1, 4, 0), ("cat", 2, 3, 1),
+    ]
+
+
 @pytest.mark.parametrize("operator", [shingle_components, personal_data_report, score_texts, sanitise])
 def test_an_empty_table_gives_an_empty_result(spark, operator):
     assert operator(_documents(spark).limit(0)).count() == 0
