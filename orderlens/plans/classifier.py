@@ -30,11 +30,14 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.pseudonym import customer_hash
@@ -141,13 +144,23 @@ def score(kind: str, encoder: Encoder, model, rows: DataFrame) -> DataFrame:
     )
 
 
+def each_fold(work: Callable, spark: SparkSession) -> list:
+    """Results of `work` for every fold, in order.
+
+    The folds are fitted side by side: a fit is many short Spark jobs in a row, one for
+    each level of the trees, which leave most of a cluster idle.
+    """
+    with ThreadPoolExecutor(N_FOLDS) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(work), fold) for fold in range(N_FOLDS)]]
+
+
 def _auc_ap(scored: DataFrame) -> tuple[float, float]:
     auc = evaluation.roc_auc(scored, "prob", LABEL).first()["auc"]
     ap = evaluation.average_precision(scored, "prob", LABEL).first()["ap"]
     return auc, ap
 
 
-def _mean_std(values: list[float]) -> tuple[float | None, float | None]:
+def _mean_std(values: Sequence[float]) -> tuple[float | None, float | None]:
     vals = [v for v in values if v is not None]
     if not vals:
         return None, None
@@ -188,12 +201,11 @@ class RepeatClassifier:
     def quality(self, kind: str) -> dict:
         """CV mean / population std of AUC and AP over the folds, and test AUC / AP."""
         if kind not in self._quality:
-            aucs, aps = [], []
-            for f in range(N_FOLDS):
+            def measure(f: int) -> tuple[float, float]:
                 encoder, model = fit(kind, self.train.filter(F.col("fold") != f))
-                auc, ap = _auc_ap(score(kind, encoder, model, self.train.filter(F.col("fold") == f)))
-                aucs.append(auc)
-                aps.append(ap)
+                return _auc_ap(score(kind, encoder, model, self.train.filter(F.col("fold") == f)))
+
+            aucs, aps = zip(*each_fold(measure, self.table.sparkSession), strict=True)
             test_auc, test_ap = _auc_ap(self.test_scores(kind))
             auc_m, auc_s = _mean_std(aucs)
             ap_m, ap_s = _mean_std(aps)
@@ -232,15 +244,17 @@ class RepeatClassifier:
         feats = self.modelling.features
         folds = whole_table_folds(feats).select("email", "fold")
         table = feats.join(folds, on="email").repartition(feats.rdd.getNumPartitions(), "email").checkpoint(eager=True)
-        parts = []
-        for f in range(N_FOLDS):
+
+        def predict(f: int) -> DataFrame:
             held, rest = table.filter(F.col("fold") == f), table.filter(F.col("fold") != f)
             e_lr, lr = fit(LOGREG, rest)
             e_rf, rf = fit(FOREST, rest)
             p_lr = score(LOGREG, e_lr, lr, held).select("email", F.col("prob").alias("prob_logreg"))
             p_rf = score(FOREST, e_rf, rf, held).select("email", F.col("prob").alias("prob_rf"))
-            parts.append(held.select("email", F.col(LABEL).cast("int").alias("repeat_actual"))
-                         .join(p_lr, on="email").join(p_rf, on="email"))
+            return (held.select("email", F.col(LABEL).cast("int").alias("repeat_actual"))
+                    .join(p_lr, on="email").join(p_rf, on="email"))
+
+        parts = each_fold(predict, table.sparkSession)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

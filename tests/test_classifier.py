@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from orderlens.plans.classifier import FOREST, LOGREG, LR_C, Encoder, fit, score
-from orderlens.plans.features import BINARY, CATEGORICAL, NUMERIC
+from orderlens.plans.classifier import FOREST, LOGREG, LR_C, Encoder, each_fold, fit, score
+from orderlens.plans.features import BINARY, CATEGORICAL, N_FOLDS, NUMERIC
 
 REGIONS = ["Midwest", "Northeast", "South", "West"]
 SEASONS = ["Fall", "Spring", "Summer", "Winter"]
@@ -69,3 +69,9 @@ def test_forest_probabilities_and_importances(table):
     imp = model.featureImportances.toArray()
     assert len(imp) == len(encoder.feature_names)
     assert abs(imp.sum() - 1.0) < 1e-9
+
+
+def test_folds_worked_on_side_by_side_come_back_in_order(spark):
+    assert each_fold(lambda fold: spark.range(fold + 1).count(), spark) == list(range(1, N_FOLDS + 1))
+    with pytest.raises(ZeroDivisionError):
+        each_fold(lambda fold: 1 // fold, spark)
