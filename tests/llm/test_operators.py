@@ -34,6 +34,23 @@ def test_near_copies_share_the_least_id(spark):
     assert got[17] == (57, 5) and got[18] == (56, 5) and got[19] == (57, 6) and got[20] == (1, 20)
 
 
+def test_near_copies_are_found_among_many_documents_with_one_passage(spark):
+    # Made-up texts: a common passage and words of their own; every third text has a copy with a changed last word.
+    texts = []
+    for i in range(150):
+        own = " ".join(f"own{i}n{j}" for j in range(i % 40))
+        texts += [f"{PLAIN[0]} {own}", f"{PLAIN[0]} {own} last{i}"][: 2 if i % 3 == 0 else 1]
+    sets = [{tuple(t.split()[j : j + 5]) for j in range(len(t.split()) - 4)} for t in texts]
+    least = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            if 100 * len(x & sets[j]) >= 80 * len(x | sets[j]) and least[i] != least[j]:
+                low, high = sorted((least[i], least[j]))
+                least = [low if c == high else c for c in least]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_components(_documents(spark, texts)).collect()}
+    assert got == {i: (len(x), least[i]) for i, x in enumerate(sets)}
+
+
 def test_every_shared_window_is_hit(spark):
     items = spark.createDataFrame([(1, " ".join(PLAIN[2].split()[20:40])), (2, "w3x1 w3x2"), (3, None), (4, "absent words")], "item_id long, text string")
     got = {r.doc_id: r for r in contamination(_documents(spark), items).collect()}
