@@ -1,20 +1,20 @@
 """Scores of texts by a smoothed n-gram model, read as a weighted backoff automaton.
 
-States are the frequent words that the model knows as a history, and the root, which has
-none.  A state has an arc for every frequent word seen after it, with the log probability
-of that word; for any other word its failure arc leads to the root at the cost of the
-backoff weight, and the root has an arc for every word.  A text is traversed once from left
-to right: the state says which word came last, and the log probabilities add up.
-
-All counts cover the whole training part.  The automaton of a large corpus fits no single
-task, so every partition of documents gets the arcs that its own texts use, through the
-shared folder.  Only the histories (at most 1 / HISTORY_SHARE words) go to every task.
+States are the words of the training part, as histories, and the root, which has none.  A
+state has an arc for every word seen after it, with the log probability of that word; for
+any other word its failure arc leads to the root at the cost of the backoff weight, and the
+root has an arc for every word.  A text is traversed once from left to right: the state says
+which word came last, and the log probabilities add up.
+
+All words and all word pairs of the training part count.  The automaton of a large corpus
+fits no single task, so every partition of documents gets the states and arcs that its own
+texts use, through the shared folder.  Counts travel as packed arrays, one for each piece of
+the range of hashes, as a row for each word pair would take several times the space.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,18 +24,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.shared_files import read_part, write_by_part
-from orderlens.llm.storage import stored
-from orderlens.llm.words import WHITE_SPACE, WordHasher
+from orderlens.llm.storage import small_batches
+from orderlens.llm.words import WHITE_SPACE, HashedTexts, WordHasher
 
-HISTORY_SHARE = 1e-5  # of all training tokens: words that are at least so frequent are histories
 DISCOUNT = 0.75  # taken from each count of a pair and given to the root
 END = np.uint64(0x9D8E_11AD_5B0C_F3E1)  # the token that ends a text, and the history of its first word
-_PAIR = 1 << 17  # more than there are histories
 _MERGE = 1 << 21
+_PIECE_BYTES = 1 << 25  # of text for each piece of the range of hashes: what a task combines at a time
+_LEAST_BITS = 10  # at least so many bits of a hash tell its piece, so that small inputs spread too
+_ROWS = 64
 
 
 def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
-    """Groups of documents: their rows, all tokens, and where each document starts."""
+    """Groups of documents: their rows, all tokens, and where each document starts.
+
+    Every document ends with END, so the token before the first word of any document is END,
+    also for the first one if the tokens are read as a ring.
+    """
     hasher = WordHasher(WHITE_SPACE)
     for batch in batches:
         for hashed in hasher.texts(batch["text"]):
@@ -43,70 +48,122 @@ def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.
             yield batch.iloc[hashed.first : hashed.first + len(hashed)], tokens, hashed.offsets[:-1] + np.arange(len(hashed))
 
 
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """Hash of each token with the one before it."""
+    return HashedTexts(0, np.array([0, len(tokens) + 1]), np.append(END, tokens)).runs(2)
+
+
 def _learned(rows: pd.DataFrame, starts: np.ndarray, size: int) -> np.ndarray:
-    """1 for each token of a training document, else 0."""
-    return np.repeat((~rows["held_out"].to_numpy(bool)).astype(np.int64), np.diff(starts, append=size))
+    """Whether each token is in a training document."""
+    return np.repeat(~rows["held_out"].to_numpy(bool), np.diff(starts, append=size))
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit integers with their first bytes together, then their second bytes and so on; most are zero and compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
+
+
+def _sums(at: np.ndarray, n: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(at, n, size).astype(np.int64)
+
+
+def _counted(found: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], bits: int) -> Iterator[pd.DataFrame]:
+    """Sums of two counts by key over a whole partition, a row for each piece of the range of keys."""
+    part, waiting, size = TaskContext.get().partitionId(), [], 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, a, b = map(np.concatenate, zip(*waiting))
+        every, at = np.unique(keys, return_inverse=True)
+        return every, _sums(at, a, len(every)), _sums(at, b, len(every))
 
+    for counts in found:
+        waiting.append(counts)
+        size += len(counts[0])
+        if size > _MERGE:
+            waiting, size = [merged()], 0
+    if waiting:
+        keys, a, b = merged()
+        piece = (keys >> np.uint64(64 - bits)).astype(np.int64)
+        cuts = np.append(np.flatnonzero(np.diff(piece, prepend=-1)), len(keys))
+        for i in range(0, len(cuts) - 1, _ROWS):
+            yield pd.DataFrame(
+                [(part, piece[x], _pack_keys(keys[x:y]), _pack(a[x:y]), _pack(b[x:y])) for x, y in zip(cuts[i : i + _ROWS], cuts[i + 1 : i + _ROWS + 1])],
+                columns=["part", "piece", "keys", "a", "b"],
+            )
 
-def _counted(pieces: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
-    """Sums of the counts by key over a whole partition, in sorted pieces of bounded number."""
-    part, keys, counts, waiting = TaskContext.get().partitionId(), [], [], 0
 
-    def merged() -> tuple[np.ndarray, np.ndarray]:
+def _word_totals(at: np.ndarray, a: np.ndarray, b: np.ndarray, size: int):
+    """Count and number of followers of each word, for every partition that has the word."""
+    count, followers = _sums(at, a, size), _sums(at, b, size)
+    return count[at], followers[at], np.ones(len(at), bool), (count.sum(), followers.sum(), np.count_nonzero(count))
+
+
+def _pair_totals(at: np.ndarray, a: np.ndarray, b: np.ndarray, size: int):
+    """Count of each pair, and a mark for one of the partitions that have it in training documents.
+
+    A pair that occurs once goes only to partitions with the pair in held-out documents: in
+    a training document, a pair without a total is one that occurs nowhere else.
+    """
+    count, marked = _sums(at, a, size), np.zeros(len(at), np.int64)
+    learned = np.flatnonzero(a)
+    marked[learned[np.unique(at[learned], return_index=True)[1]]] = 1
+    needed = (count[at] > 1) | ((count[at] == 1) & (b > 0))
+    return count[at], marked, needed, (count.sum(), np.count_nonzero(count), np.count_nonzero(count))
+
+
+def _exchange(counts: DataFrame, totals: Callable) -> tuple[str, tuple[int, int, int]]:
+    """Combine the counts of all partitions; returns the folder with what each one needs, and three sums over all keys."""
+
+    def combine(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = [_unpack_keys(x) for x in rows["keys"]]
+        cuts = np.cumsum([0, *map(len, keys)])
         every, at = np.unique(np.concatenate(keys), return_inverse=True)
-        return every, np.bincount(at, np.concatenate(counts), len(every)).astype(np.int64)
-
-    for key, n in pieces:
-        keys.append(key)
-        counts.append(n)
-        waiting += len(key)
-        if waiting > _MERGE:
-            key, n = merged()
-            keys, counts, waiting = [key], [n], 0
-    if keys:
-        key, n = merged()
-        for at in range(0, len(key), _MERGE):
-            yield pd.DataFrame({"part": part, "key": key[at : at + _MERGE].view(np.int64), "n": n[at : at + _MERGE]})
-
-
-@dataclass
-class Histories:
-    """The words that have a state: their hashes in order, counts and backoff weights."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    backoff: np.ndarray
-
-    def state(self, tokens: np.ndarray) -> np.ndarray:
-        """State after each token; -1 is the root."""
-        if not len(self.keys):
-            return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.keys, tokens), len(self.keys) - 1)
-        return np.where(self.keys[at] == tokens, at, -1)
+        a, b, needed, sums = totals(at, *(np.concatenate([_unpack(x) for x in rows[c]]) for c in "ab"), len(every))
+        out = []
+        for part, own, x, y in zip(rows["part"], keys, cuts, cuts[1:]):
+            some = needed[x:y]
+            out.append((part, _pack_keys(own[some]), _pack(a[x:y][some]), _pack(b[x:y][some]), *(sums if x == 0 else (0, 0, 0))))
+        return pd.DataFrame(out, columns=["part", "keys", "a", "b", "sum_a", "sum_b", "n_keys"])
 
-    def pairs(self, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """State before each token, and the number of the arc that it takes from there (-1: none)."""
-        after = self.state(tokens)
-        before = np.append(self.state(np.array([END])), after[:-1])
-        before[starts] = before[0]
-        return before, np.where((before >= 0) & (after >= 0), before * _PAIR + after, -1)
+    combined = counts.groupBy("piece").applyInPandas(combine, "part int, keys binary, a binary, b binary, sum_a long, sum_b long, n_keys long")
+    folder = write_by_part(combined)
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in ("sum_a", "sum_b", "n_keys")]
+    return folder, tuple(counts.sparkSession.read.schema("sum_a long, sum_b long, n_keys long").parquet(folder).agg(*sums).first())
 
 
-class _Arcs:
-    """Counts by key for one partition."""
+class _Totals:
+    """What one partition needs of the combined counts."""
 
     def __init__(self, folder: str):
-        table = read_part(folder, TaskContext.get().partitionId(), {"key": pa.int64(), "n": pa.int64()})
-        keys, n = table["key"].to_numpy(), table["n"].to_numpy()
+        table = read_part(folder, TaskContext.get().partitionId(), dict.fromkeys(("keys", "a", "b"), pa.binary()))
+        read = lambda column, unpack, kind: np.concatenate([np.zeros(0, kind), *(unpack(x.as_buffer()) for x in table[column])])
+        keys = read("keys", _unpack_keys, np.uint64)
         order = np.argsort(keys)
-        self.keys, self.n = np.append(keys[order], np.iinfo(np.int64).max), np.append(n[order], 0)
+        self.keys, self.a, self.b = keys[order], read("a", _unpack, np.int64)[order], read("b", _unpack, np.int64)[order]
 
-    def __call__(self, keys: np.ndarray, needed: bool = False) -> np.ndarray:
-        at = np.searchsorted(self.keys, keys)
-        found = self.keys[at] == keys
-        if needed and not found.all():
-            raise RuntimeError("the documents were partitioned anew while they were scored")
-        return np.where(found, self.n[at], 0)
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Position of each key, or -1."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+        at[order] = np.searchsorted(self.keys, keys[order])  # neighbours in a row: far fewer cache misses
+        at[at == len(self.keys)] = 0
+        return np.where(self.keys[at] == keys, at, -1)
+
+
+_CHANGED = "the documents were partitioned anew while they were scored"
 
 
 def score_texts(documents: DataFrame, held_out: str = "crc32(cast(cast(doc_id as string) as binary)) % 7 = 2") -> DataFrame:
@@ -118,47 +175,54 @@ def score_texts(documents: DataFrame, held_out: str = "crc32(cast(cast(doc_id as
     add-one smoothed single tokens) and score (by the automaton).  Null and empty texts have the
     end token only; a null doc_id is a training document; repeated rows count each.
     """
+    small_batches(documents.sparkSession)
     texts = documents.select("doc_id", "text", F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
-    schema = "part int, key long, n long"
+    schema = "part int, piece int, keys binary, a binary, b binary"
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    bits = max(_LEAST_BITS, (size // _PIECE_BYTES).bit_length())
 
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _counted((tokens, _learned(rows, starts, len(tokens))) for rows, tokens, starts in _tokens(batches))
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def found():
+            for rows, tokens, starts in _tokens(batches):
+                learned = _learned(rows, starts, len(tokens))
+                yield _pairs(tokens), learned, ~learned
 
-    gather = lambda found: stored(found.groupBy("key").agg(F.sum("n").alias("n"), F.collect_set("part").alias("parts")))
-    deliver = lambda counts: write_by_part(counts.select(F.explode("parts").alias("part"), "key", "n"))
-    known = gather(texts.mapInPandas(words, schema))
-    total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    frequent = known.filter(F.col("n") >= max(1, total * HISTORY_SHARE)).select("key", "n").toPandas()
-    keys, n = frequent["key"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
-    order = np.argsort(keys)
-    histories = Histories(keys[order], n[order], np.ones(len(keys)))
+        return _counted(found(), bits)
 
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def pieces():
+    pair_folder, (pair_tokens, distinct_pairs, _) = _exchange(texts.mapInPandas(pairs, schema), _pair_totals)
+
+    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def found():
+            arcs = _Totals(pair_folder)
             for rows, tokens, starts in _tokens(batches):
-                arcs = histories.pairs(tokens, starts)[1]
-                yield arcs[arcs >= 0], _learned(rows, starts, len(tokens))[arcs >= 0]
+                learned, at = _learned(rows, starts, len(tokens)), arcs.find(_pairs(tokens))
+                new = learned & (at < 0)
+                marked = np.flatnonzero(learned & (at >= 0))
+                marked = marked[arcs.b[at[marked]] > 0]
+                once, first = np.unique(at[marked], return_index=True)
+                new[marked[first]] = True
+                arcs.b[once] = 0
+                yield tokens, learned, np.roll(new, -1)
 
-        return _counted(pieces())
+        return _counted(found(), bits)
 
-    seen = gather(texts.mapInPandas(pairs, schema)).filter("n > 0")
-    kept = seen.groupBy(F.floor(F.col("key") / _PAIR).alias("state")).agg(F.sum(F.col("n") - DISCOUNT).alias("kept")).toPandas()
-    at = kept["state"].to_numpy(np.int64)
-    histories.backoff[at] -= kept["kept"].to_numpy(float) / histories.counts[at]
-    word_folder, pair_folder = deliver(known), deliver(seen)
+    word_folder, (total, followers, distinct) = _exchange(texts.mapInPandas(words, schema), _word_totals)
+    if (total, followers) != (pair_tokens, distinct_pairs):
+        raise RuntimeError(_CHANGED)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        of_word, of_pair = _Arcs(word_folder), _Arcs(pair_folder)
+        states, arcs = _Totals(word_folder), _Totals(pair_folder)
         for rows, tokens, starts in _tokens(batches):
-            count = of_word(tokens.view(np.int64), needed=True)
+            word, pair = states.find(tokens), arcs.find(_pairs(tokens))
+            if (word < 0).any():
+                raise RuntimeError(_CHANGED)
+            count = states.a[word]
             root = (count + 1) / (total + distinct + 1)
-            state, arcs = histories.pairs(tokens, starts)
-            inside = state >= 0
-            chance = root.copy()
-            chance[inside] *= histories.backoff[state[inside]]
-            both = of_pair(arcs)
-            arc = both > 0
-            chance[arc] += (both[arc] - DISCOUNT) / histories.counts[state[arc]]
+            history = np.roll(count, 1)
+            backoff = np.where(history > 0, DISCOUNT * np.roll(states.b[word], 1) / np.maximum(history, 1), 1)
+            both = _learned(rows, starts, len(tokens)).astype(np.int64)
+            both[pair >= 0] = arcs.a[pair[pair >= 0]]
+            chance = backoff * root + np.maximum(both - DISCOUNT, 0) / np.maximum(history, 1)
             yield pd.DataFrame({
                 "doc_id": rows["doc_id"].array, "held_out": rows["held_out"].array, "n_tokens": np.diff(starts, append=len(tokens)),
                 "n_known": np.add.reduceat((count > 0).astype(np.int64), starts), "train_tokens": total,

@@ -1,8 +1,10 @@
 """Text-corpus operators against brute-force versions, on small made-up rows with odd ones among them."""
 
 import hashlib
+import math
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -109,6 +111,27 @@ def test_word_pairs_raise_the_probability_of_texts(spark):
     assert len({r.train_tokens for r in got}) == 1
 
 
+def test_pairs_of_rare_words_count_like_all_others(spark):
+    # Made-up texts: one word fills most of the corpus; the pairs of the others occur once or a few times.
+    texts = ["many " * 60_000] * 5 + [f"rare{i % 9} word{i % 4} rare{i % 5}" for i in range(40)] + [None, "rare1 word1 new", "many rare1"]
+    lists = [[*(t or "").split(), None] for t in texts]
+    held = lambda i: i % 3 == 2
+    words, pairs = Counter(), Counter()
+    for i, tokens in enumerate(lists):
+        if not held(i):
+            words.update(tokens)
+            pairs.update(zip([None, *tokens], tokens))
+    followers, total = Counter(before for before, _ in pairs), sum(words.values())
+
+    def chance(before, word):
+        root = (words[word] + 1) / (total + len(words) + 1)
+        n = words[before]
+        return (max(pairs[before, word] - 0.75, 0) + 0.75 * followers[before] * root) / n if n else root
+
+    got = {r.doc_id: r.score for r in score_texts(_documents(spark, texts), "doc_id % 3 = 2").collect()}
+    assert got == pytest.approx({i: sum(math.log10(chance(*p)) for p in zip([None, *x], x)) for i, x in enumerate(lists)})
+
+
 def test_archives_hold_every_page(spark):
     rows = [(1, "http://a/", "<p>é</p>"), (2, None, None), (3, "http://b c/", "<p>é</p>"), (4, "", "")]
     got = {r.page_id: r for r in read_archives(write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), new_folder(spark))).collect()}
