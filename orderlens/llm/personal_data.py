@@ -106,6 +106,10 @@ def _term_pattern() -> Column:
     return F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
 
 
+def _overlaps(span: Column, spans: str) -> Column:
+    return F.exists(spans, lambda x: (x["start"] < span["end"]) & (span["start"] < x["end"]))
+
+
 def _keyed(documents: DataFrame) -> DataFrame:
     return documents.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("text_key", F.xxhash64("text"))
 
@@ -125,7 +129,7 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     plain = F.transform("spans", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     apart = F.filter(
         F.coalesce("more", F.array().cast("array<struct<kind:string,start:int,end:int>>")),
-        lambda t: ~F.exists("spans", lambda x: (x["start"] < t["end"]) & (t["start"] < x["end"])),
+        lambda t: ~_overlaps(t, "spans"),
     )
     return values.join(stored(more), "text_key", "left").select("doc_id", F.concat(plain, apart).alias("spans"))
 
@@ -134,7 +138,8 @@ def sanitise(documents: DataFrame) -> DataFrame:
     """The same rows and columns with personal data taken out of `text`.
 
     Found values become their kind in brackets, e.g. [email]; revealing terms become
-    [removed].  A null text stays null; texts without personal data stay as they are.
+    [removed], except inside found values: an address without its name would no longer be
+    found.  A null text stays null; texts without personal data stay as they are.
     """
     keyed = _keyed(documents.select("text"))
     values = stored(find_values(keyed).select("text_key", F.concat(*PATTERNS).alias("spans")).filter(F.size("spans") > 0))
@@ -147,11 +152,20 @@ def sanitise(documents: DataFrame) -> DataFrame:
         cleaned = F.when(F.size("values") > 0, F.array_join(kept, "")).otherwise(F.col("text"))
         return _cut(rows, "text", pattern).select("own", cleaned.alias("text"))
 
+    def remove_terms(rows: DataFrame) -> DataFrame:
+        found = find_values(rows).withColumn("spans", F.concat(*PATTERNS))
+        matches = _cut(found, "text", _term_pattern()).withColumn("places", _spans("term", context=False))
+        kept = F.zip_with(
+            "gaps", F.arrays_zip("values", "places"),
+            lambda gap, x: F.concat(gap, F.when(x.isNull(), "").when(_overlaps(x["places"], "spans"), x["values"]).otherwise("[removed]")),
+        )
+        return matches.select("own", F.when(F.size("values") > 0, F.array_join(kept, "")).otherwise(F.col("text")).alias("text"))
+
     # Only texts that may hold a revealing term are joined; the others pass by.
     texts = documents.select(F.struct("*").alias("own"), "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     some, rest = split_by_keys(texts, "text_key", terms, "text_key")
     some = some.join(terms, "text_key", "left").withColumn("terms", F.coalesce("terms", F.array(F.lit(NOTHING))))
-    whole = rest.select("own", "text").union(replace(some, "term", _term_pattern(), "[removed]"))
+    whole = rest.select("own", "text").union(remove_terms(some))
     for kind, pattern in PATTERNS.items():
         whole = replace(whole, kind, F.lit(pattern), f"[{kind}]")
     return whole.select(*(F.col("text") if c == "text" else F.col(f"own.`{c}`") for c in documents.columns))

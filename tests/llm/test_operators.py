@@ -84,6 +84,14 @@ def test_personal_data_and_revealing_terms(spark):
     assert clean[4] == "card [card], host 10.0.0.256 or [ip], call [phone]" and clean[5] is None and clean[3] == "[removed] meets nobody"
 
 
+def test_addresses_with_a_revealing_term_inside_are_replaced_whole(spark):
+    # Made-up people and addresses.
+    texts = [f"{a} Zebulon writes {b} to zq@x.org" for a, b in (("one", "letters"), ("two", "books"), ("red", "songs"))]
+    texts += ["Zebulon: k.zebulon@x.org, zebulon@x.org", "ask ann.lee@zebulon.org", "no one"]
+    clean = {r.doc_id: r.text for r in sanitise(_documents(spark, texts)).collect()}
+    assert clean[3] == "[removed]: [email], [email]" and clean[4] == "ask [email]" and clean[5] == "no one"
+
+
 def test_swapping_identity_terms_keeps_neutral_mentions_clean(spark):
     # Made-up labelled texts: insults mark the toxic ones, which also mention one group more often.
     rows = [(i, f"{'muslim' if i % 10 < 8 else 'hindu'} people are vile{i % 3} rubbish", 1) for i in range(60)]
