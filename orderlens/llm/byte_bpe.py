@@ -40,6 +40,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _WHITE = (*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288)
 _LETTER, _NUMBER, _SPACE, _SIGN, _END = range(5)
 _PIECE = 1 << 18  # characters split at a time
+_PACKED = 1 << 21  # words of all partitions that a task holds before it packs them
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -119,17 +120,49 @@ def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, _, points, starts, hashes in _pieces(batch["text"]):
             found, at = np.unique(hashes, return_index=True)
             new = ~np.isin(found, seen, assume_unique=True) & (points[starts[at]] != 0x110000)
-            seen = np.union1d(seen, found[new])
+            seen = np.sort(np.concatenate([seen, found[new]]))
             ends = np.append(starts, len(points))
             words = [points[ends[i] : ends[i + 1]].tobytes().decode("utf-32-le", "replace") for i in at[new]]
             yield pd.DataFrame({"part": part, "key": found[new].view(np.int64), "word": words})
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Integers with their first bytes together, then their second bytes and so on; the high ones are mostly zero."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _encode_words(path: str):
+    """Ids of the words, packed into one row for each partition that needs some of them."""
+
+    def packed(waiting: list[tuple[np.ndarray, ...]], ids: list[bytes]) -> pd.DataFrame:
+        part, key, word = map(np.concatenate, zip(*waiting, strict=True))
+        order = np.lexsort((key, part))
+        part, key, word = part[order], key[order], word[order]
+        cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        length = np.array([len(x) // 4 for x in ids], "<u4")
+        rows = [
+            (part[a], _planes(np.diff(key[a:b], prepend=np.uint64(0))), _planes(length[word[a:b]]), _planes(np.frombuffer(b"".join([ids[i] for i in word[a:b]]), "<u4")))
+            for a, b in zip(cuts, cuts[1:])
+        ]
+        return pd.DataFrame(rows, columns=["part", "keys", "length", "ids"])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = word_encoder(path)
+        encode, waiting, ids, held = word_encoder(path), [], [], 0
         for batch in batches:
-            yield pd.DataFrame({"key": batch["key"], "parts": batch["parts"], "ids": [encode(w) for w in batch["word"]]})
+            n = [len(x) for x in batch["parts"]]
+            if n:
+                waiting.append((np.concatenate(batch["parts"].tolist()), np.repeat(batch["key"].to_numpy().view(np.uint64), n), np.repeat(np.arange(len(ids), len(ids) + len(n)), n)))
+                ids += [encode(w) for w in batch["word"]]
+                held += sum(n)
+            if held > _PACKED:
+                yield packed(waiting, ids)
+                waiting, ids, held = [], [], 0
+        if waiting:
+            yield packed(waiting, ids)
 
     return run
 
@@ -139,17 +172,16 @@ class _Dictionary:
 
     def __init__(self, folder: str, part: int, ranks: str):
         self.encode, self.ranks = None, ranks
-        table = read_part(folder, part, {"key": pa.int64(), "ids": pa.binary()})
-        keys, ids = table["key"].to_numpy(), table["ids"].to_pylist()
-        self._set(keys.view(np.uint64), ids)
+        table = read_part(folder, part, dict.fromkeys(("keys", "length", "ids"), pa.binary()))
+        read = lambda column, kind: [np.zeros(0, kind), *(_from_planes(x.as_buffer(), kind) for x in table[column])]
+        keys = np.concatenate([np.cumsum(x, dtype=np.uint64) for x in read("keys", "<u8")])
+        self._set(keys, np.concatenate(read("length", "<u4")), np.concatenate(read("ids", "<u4")))
 
-    def _set(self, keys: np.ndarray, ids: list[bytes]) -> None:
+    def _set(self, keys: np.ndarray, length: np.ndarray, ids: np.ndarray) -> None:
         """The mark at the end of texts is no word: it must not be among the keys."""
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        length = np.array([len(x) // 4 for x in ids], np.int64)
-        self.length, self.first = length[order], (np.cumsum(length) - length)[order]
-        self.ids = np.frombuffer(b"".join(ids), "<u4")
+        order, length = np.argsort(keys), length.astype(np.int64)
+        self.keys, self.length, self.first = keys[order], length[order], (np.cumsum(length) - length)[order]
+        self.ids = ids
 
     def look_up(self, points: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in order, and how many ids each word has; end marks have none."""
@@ -161,8 +193,8 @@ class _Dictionary:
             new, i = np.unique(hashes[missing], return_index=True)
             i, ends = np.flatnonzero(missing)[i], np.append(starts, len(points))
             more = [self.encode(points[ends[j] : ends[j + 1]].tobytes().decode("utf-32-le", "replace")) for j in i]
-            old = [self.ids[f : f + n].tobytes() for f, n in zip(self.first, self.length, strict=True)]
-            self._set(np.concatenate([self.keys, new]), old + more)
+            old = _gather(self.ids, self.first, self.length)
+            self._set(np.concatenate([self.keys, new]), np.append(self.length, [len(x) // 4 for x in more]), np.append(old, np.frombuffer(b"".join(more), "<u4")))
             return self.look_up(points, starts, hashes)
         length = np.where(word, self.length[at] if len(self.keys) else 0, 0)
         return _gather(self.ids, self.first[at[word]], length[word]), length
@@ -199,8 +231,7 @@ def encode(documents: DataFrame, ranks: str, keep: tuple[str, ...] = ("doc_id",)
     folder = write_by_part(
         texts.mapInPandas(_distinct_words, "part int, key long, word string")
         .groupBy("key").agg(F.first("word").alias("word"), F.collect_set("part").alias("parts"))
-        .mapInPandas(_encode_words(ranks), "key long, parts array<int>, ids binary")
-        .select(F.explode("parts").alias("part"), "key", "ids")
+        .mapInPandas(_encode_words(ranks), "part int, keys binary, length binary, ids binary")
     )
     kept = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in keep)
     return texts.mapInPandas(_encode_texts(folder, ranks, list(keep)), f"{kept}, ids binary")
