@@ -3,16 +3,18 @@
 The occurrences of phrases are a relation sorted by position, kept in stored blocks of text.
 For each length:
 
-1. every block lists its distinct phrases, with how often each occurs in it;
-2. a shuffle adds the counts up over all blocks and the frequent phrases get an id;
-3. a semi-join tells each block which of its phrases are frequent, and the others leave
-   the relation;
-4. a merge join of the relation with itself at the next position gives the phrases that are
-   one word longer: both of their parts, without the first and without the last word, are frequent.
-
-Positions skip one place where a piece of text ends, so no phrase crosses pieces.  Blocks
-have a stored number and a bounded size, and a long text may lie in several.  Only distinct
-phrases and packed relations are shuffled, never one row for each occurrence.
+1. a merge join of the relation with itself at the next position gives the phrases that are
+   one word longer: both of their parts, without the last and without the first word, are in it;
+2. every block counts its distinct ones, and a shuffle adds the counts up and keeps the
+   frequent phrases;
+3. a semi-join with the frequent phrases decides which occurrences stay in the relation.
+
+The semi-join tests a bit table of fixed size instead of the phrases themselves.  A phrase that
+passes by chance costs work only: what contains it is no more frequent than it is.
+
+Positions skip one place where a piece of text ends, so no phrase crosses pieces.  Blocks have a
+bounded size, and a long text may lie in several.  Only distinct phrases of a task are shuffled,
+never one row for each occurrence.
 """
 
 from __future__ import annotations
@@ -20,20 +22,21 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import stored
+from orderlens.llm.storage import HashFilter, stored
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 _END = b"."
 #: Signs that end a piece, all read as one; what remains of white space are blanks and tabs.
 _SIGNS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", _END * 9)
-_RELATION = "block long, relation binary"
+_RELATION = "lang string, relation binary, phrases array<string>"
 
 
 def _packed(places: np.ndarray, phrases: np.ndarray) -> bytes:
@@ -60,9 +63,9 @@ def _parts(text: str | None, size: int) -> Iterator[bytes]:
 
 
 def _words(size: int):
-    """Blocks of pieces of one language, each with its distinct words and their occurrences."""
+    """Blocks of pieces of one language: the occurrences of words, how many there are, and the distinct ones with their counts."""
 
-    def block(number: int, lang: str, texts: list[bytes]) -> dict:
+    def block(lang: str, texts: list[bytes]) -> dict:
         numbers = defaultdict()
         numbers.default_factory = numbers.__len__
         numbers[_END]
@@ -71,50 +74,68 @@ def _words(size: int):
         places = np.flatnonzero(found)
         phrases = found[places] - 1
         return {
-            "block": number, "lang": lang, "n_words": len(places), "relation": _packed(places, phrases),
-            "word": [w.decode() for w in numbers][1:], "n": np.bincount(phrases, minlength=len(numbers) - 1),
+            "lang": lang, "relation": _packed(places, phrases), "phrases": [w.decode() for w in numbers][1:],
+            "n": np.bincount(phrases, minlength=len(numbers) - 1), "n_words": len(places),
         }
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, waiting, held = TaskContext.get().partitionId() << 32, defaultdict(list), 0
+        waiting, held = defaultdict(list), 0
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 for part in _parts(text, size):
                     waiting[lang].append(part)
                     held += len(part) + 1
                     if held > size:
-                        for k, texts in waiting.items():
-                            yield pd.DataFrame([block(number, k, texts)])
-                            number += 1
-                        waiting, held = defaultdict(list), 0
-        for k, texts in waiting.items():
-            yield pd.DataFrame([block(number, k, texts)])
-            number += 1
+                        for k in list(waiting):
+                            yield pd.DataFrame([block(k, waiting.pop(k))])
+                        held = 0
+        for k in list(waiting):
+            yield pd.DataFrame([block(k, waiting.pop(k))])
 
     return run
 
 
-def _longer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The relation of phrases one word longer, from the frequent ones of each block."""
+def _hashes(lang: str, phrases: list[str]) -> np.ndarray:
+    """What Spark's xxhash64(lang, phrase) gives."""
+    seed = xxhash.xxh64_intdigest(lang.encode(), 42)
+    return np.fromiter((xxhash.xxh64_intdigest(p.encode(), seed) for p in phrases), np.uint64, len(phrases))
+
+
+def _kept(frequent: HashFilter, lang: str, places: np.ndarray, phrases: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """The semi-join: occurrences of the phrases that pass the filter."""
+    passed = frequent(_hashes(lang, texts))
+    number = np.where(passed, np.cumsum(passed) - 1, -1)[phrases]
+    return places[number >= 0], number[number >= 0], [t for t, ok in zip(texts, passed, strict=True) if ok]
+
+
+def _longer(batches: Iterator[pd.DataFrame], frequent: HashFilter) -> Iterator[tuple]:
+    """For every block the occurrences of phrases one word longer: language, positions, numbers, texts and counts."""
     for batch in batches:
-        for block, relation, local, ids in zip(batch["block"], batch["relation"], batch["local"], batch["ids"], strict=True):
-            places, phrases = _unpacked(relation)
-            frequent = np.full(int(phrases.max()) + 1, -1)
-            frequent[local] = np.arange(len(local))
-            places, phrases = places[frequent[phrases] >= 0], frequent[phrases[frequent[phrases] >= 0]]
+        for lang, relation, texts in zip(batch["lang"], batch["relation"], batch["phrases"], strict=True):
+            places, phrases, texts = _kept(frequent, lang, *_unpacked(relation), texts)
             beside = np.flatnonzero(np.diff(places) == 1)
-            pairs, phrases, n = np.unique(phrases[beside] * len(local) + phrases[beside + 1], return_inverse=True, return_counts=True)
+            pairs, phrases, n = np.unique(phrases[beside] * len(texts) + phrases[beside + 1], return_inverse=True, return_counts=True)
+            last = [t[t.rfind(" ") + 1 :] for t in texts]
             if len(pairs):
-                yield pd.DataFrame([{
-                    "block": block, "relation": _packed(places[beside], phrases),
-                    "head": ids[pairs // len(local)], "tail": ids[pairs % len(local)], "n": n,
-                }])
+                yield lang, places[beside], phrases, [f"{texts[a]} {last[b]}" for a, b in zip(*divmod(pairs, len(texts)), strict=True)], n
+
+
+def _counts(frequent: HashFilter):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lang, _, _, texts, n in _longer(batches, frequent):
+            yield pd.DataFrame({"lang": lang, "phrase": texts, "n": n})
+
+    return run
 
 
-def _listed(blocks: DataFrame, *keys: str) -> DataFrame:
-    """One row for each distinct phrase of a block, with its number there."""
-    rows = F.posexplode(F.arrays_zip(*keys, "n")).alias("local", "phrase")
-    return blocks.select("block", *(["lang"] if "lang" in blocks.columns else []), rows).select("*", "phrase.*").drop("phrase")
+def _relation(shorter: HashFilter, frequent: HashFilter):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lang, places, phrases, texts, _ in _longer(batches, shorter):
+            places, phrases, texts = _kept(frequent, lang, places, phrases, texts)
+            if len(places):
+                yield pd.DataFrame([{"lang": lang, "relation": _packed(places, phrases), "phrases": texts}])
+
+    return run
 
 
 def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, block_bytes: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -125,29 +146,21 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, b
     of each language, and (lang, words, phrase, f), each phrase with its count, overlaps included.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    blocks = stored(texts.mapInPandas(_words(block_bytes or BLOCK_BYTES), f"{_RELATION}, lang string, n_words long, word array<string>, n array<long>"))
+    blocks = stored(texts.mapInPandas(_words(block_bytes or BLOCK_BYTES), f"{_RELATION}, n array<long>, n_words long"))
     totals = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
-    listed, phrases = _listed(blocks, "word"), []
-    for length in range(1, longest + 1):
-        keys = ["lang", "word"] if length == 1 else ["head", "tail"]
-        counted = listed.groupBy(*keys).agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
-        if length == 1:
-            counted = counted.select("lang", "word", "f", F.col("word").alias("phrase"), F.col("word").alias("last"))
-        else:
-            head = phrases[-1].select(F.col("id").alias("head"), "lang", F.col("phrase").alias("begin"))
-            tail = phrases[-1].select(F.col("id").alias("tail"), "last")
-            counted = counted.join(head, "head").join(tail, "tail").select("lang", "head", "tail", "f", F.concat_ws(" ", "begin", "last").alias("phrase"), "last")
-        phrases.append(stored(counted.withColumn("id", F.monotonically_increasing_id())))
-        if length == longest or phrases[-1].isEmpty():
+    counts = blocks.select("lang", F.inline(F.arrays_zip(F.col("phrases").alias("phrase"), "n")))
+    found, shorter = [], None
+    for words in range(1, longest + 1):
+        frequent = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
+        found.append(stored(frequent.select("lang", F.lit(words).alias("words"), "phrase", "f")))
+        if words == longest or found[-1].isEmpty():
             break
-        known = listed.join(phrases[-1].select(*keys, "id"), keys).groupBy("block").agg(F.collect_list(F.struct("local", "id")).alias("known"))
-        longer = blocks.select("block", "relation").join(known, "block").select("block", "relation", F.col("known.local").alias("local"), F.col("known.id").alias("ids"))
-        blocks = stored(longer.mapInPandas(_longer, f"{_RELATION}, head array<long>, tail array<long>, n array<long>"))
-        listed = _listed(blocks, "head", "tail")
-    found = phrases[0].select("lang", F.lit(1).alias("words"), "phrase", "f")
-    for i, more in enumerate(phrases[1:], 2):
-        found = found.union(more.select("lang", F.lit(i), "phrase", "f"))
-    return totals, found
+        passing = HashFilter(found[-1], F.xxhash64("lang", "phrase"))
+        if shorter:
+            blocks = stored(blocks.mapInPandas(_relation(shorter, passing), _RELATION))
+        blocks, shorter = blocks.select("lang", "relation", "phrases"), passing
+        counts = blocks.mapInPandas(_counts(passing), "lang string, phrase string, n long")
+    return totals, reduce(DataFrame.union, found)
 
 
 def collocations(documents: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, covered_percent: int = 100) -> DataFrame:
