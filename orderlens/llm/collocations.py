@@ -4,16 +4,17 @@ The occurrences of phrases are a relation sorted by position, kept in stored blo
 For each length:
 
 1. a merge join of the relation with itself at the next position gives the phrases that are
-   one word longer: both of their parts, without the last and without the first word, are in it;
-2. every block counts its distinct ones, and a shuffle adds the counts up and keeps the
-   frequent phrases;
-3. a semi-join with the frequent phrases decides which occurrences stay in the relation.
+   one word longer: both of their parts, without the last and without the first word, are frequent;
+2. their 64-bit hashes are counted over all blocks, so that most rare phrases are never shuffled
+   as text;
+3. a semi-join with the hashes that are frequent decides which occurrences stay in the relation;
+4. the texts that stay are counted over all blocks.
 
-The semi-join tests a bit table of fixed size instead of the phrases themselves.  A phrase that
-passes by chance costs work only: what contains it is no more frequent than it is.
+The semi-join tests a bit table of fixed size instead of the hashes themselves.  Phrases that
+pass by chance or share a hash cost work only, as their texts are counted afterwards.
 
 Positions skip one place where a piece of text ends, so no phrase crosses pieces.  Blocks have a
-bounded size, and a long text may lie in several.  Only distinct phrases of a task are shuffled,
+bounded size, and a long text may lie in several.  Only distinct hashes and phrases are shuffled,
 never one row for each occurrence.
 """
 
@@ -31,12 +32,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.storage import HashFilter, stored
+from orderlens.llm.words import mix
 
 BLOCK_BYTES = 1 << 22
 _END = b"."
 #: Signs that end a piece, all read as one; what remains of white space are blanks and tabs.
 _SIGNS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", _END * 9)
-_RELATION = "lang string, relation binary, phrases array<string>"
+_RELATION = "lang string, relation binary, phrases array<string>, n array<long>"
 
 
 def _packed(places: np.ndarray, phrases: np.ndarray) -> bytes:
@@ -101,39 +103,47 @@ def _hashes(lang: str, phrases: list[str]) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(p.encode(), seed) for p in phrases), np.uint64, len(phrases))
 
 
-def _kept(frequent: HashFilter, lang: str, places: np.ndarray, phrases: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """The semi-join: occurrences of the phrases that pass the filter."""
-    passed = frequent(_hashes(lang, texts))
+def _semi_join(passed: np.ndarray, places: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Occurrences of the phrases that passed a test, with these numbered anew."""
     number = np.where(passed, np.cumsum(passed) - 1, -1)[phrases]
-    return places[number >= 0], number[number >= 0], [t for t, ok in zip(texts, passed, strict=True) if ok]
+    return places[number >= 0], number[number >= 0]
 
 
 def _longer(batches: Iterator[pd.DataFrame], frequent: HashFilter) -> Iterator[tuple]:
-    """For every block the occurrences of phrases one word longer: language, positions, numbers, texts and counts."""
+    """For every block the occurrences of phrases one word longer than its frequent ones.
+
+    Gives the language, the frequent texts, which two of them each longer phrase joins, its
+    hash and count, and the positions and numbers of the longer phrases.
+    """
     for batch in batches:
         for lang, relation, texts in zip(batch["lang"], batch["relation"], batch["phrases"], strict=True):
-            places, phrases, texts = _kept(frequent, lang, *_unpacked(relation), texts)
+            hashes = _hashes(lang, texts)
+            passed = frequent(hashes)
+            places, phrases = _semi_join(passed, *_unpacked(relation))
+            texts, hashes = np.asarray(texts, object)[passed], hashes[passed]
             beside = np.flatnonzero(np.diff(places) == 1)
-            pairs, phrases, n = np.unique(phrases[beside] * len(texts) + phrases[beside + 1], return_inverse=True, return_counts=True)
-            last = [t[t.rfind(" ") + 1 :] for t in texts]
-            if len(pairs):
-                yield lang, places[beside], phrases, [f"{texts[a]} {last[b]}" for a, b in zip(*divmod(pairs, len(texts)), strict=True)], n
+            if len(beside):
+                pairs, phrases, n = np.unique(phrases[beside] * len(texts) + phrases[beside + 1], return_inverse=True, return_counts=True)
+                head, tail = divmod(pairs, len(texts))
+                yield lang, texts, head, tail, mix(hashes[head] * np.uint64(3) + hashes[tail]), n, places[beside], phrases
 
 
-def _counts(frequent: HashFilter):
+def _hash_counts(frequent: HashFilter):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, _, _, texts, n in _longer(batches, frequent):
-            yield pd.DataFrame({"lang": lang, "phrase": texts, "n": n})
+        for _, _, _, _, hashes, n, _, _ in _longer(batches, frequent):
+            yield pd.DataFrame({"hash": hashes.view(np.int64), "n": n})
 
     return run
 
 
-def _relation(shorter: HashFilter, frequent: HashFilter):
+def _relation(frequent: HashFilter, likely: HashFilter):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, places, phrases, texts, _ in _longer(batches, shorter):
-            places, phrases, texts = _kept(frequent, lang, places, phrases, texts)
+        for lang, texts, head, tail, hashes, n, places, phrases in _longer(batches, frequent):
+            passed = likely(hashes)
+            places, phrases = _semi_join(passed, places, phrases)
             if len(places):
-                yield pd.DataFrame([{"lang": lang, "relation": _packed(places, phrases), "phrases": texts}])
+                longer = [f"{a} {b[b.rfind(' ') + 1 :]}" for a, b in zip(texts[head[passed]], texts[tail[passed]], strict=True)]
+                yield pd.DataFrame([{"lang": lang, "relation": _packed(places, phrases), "phrases": longer, "n": n[passed]}])
 
     return run
 
@@ -146,20 +156,17 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, b
     of each language, and (lang, words, phrase, f), each phrase with its count, overlaps included.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    blocks = stored(texts.mapInPandas(_words(block_bytes or BLOCK_BYTES), f"{_RELATION}, n array<long>, n_words long"))
-    totals = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
-    counts = blocks.select("lang", F.inline(F.arrays_zip(F.col("phrases").alias("phrase"), "n")))
-    found, shorter = [], None
+    blocks = stored(texts.mapInPandas(_words(block_bytes or BLOCK_BYTES), f"{_RELATION}, n_words long"))
+    totals, found = blocks.groupBy("lang").agg(F.sum("n_words").alias("n")), []
+    frequent = F.col("f") >= least
     for words in range(1, longest + 1):
-        frequent = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
-        found.append(stored(frequent.select("lang", F.lit(words).alias("words"), "phrase", "f")))
+        counts = blocks.select("lang", F.inline(F.arrays_zip(F.col("phrases").alias("phrase"), "n")))
+        found.append(stored(counts.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).filter(frequent).select("lang", F.lit(words).alias("words"), "phrase", "f")))
         if words == longest or found[-1].isEmpty():
             break
-        passing = HashFilter(found[-1], F.xxhash64("lang", "phrase"))
-        if shorter:
-            blocks = stored(blocks.mapInPandas(_relation(shorter, passing), _RELATION))
-        blocks, shorter = blocks.select("lang", "relation", "phrases"), passing
-        counts = blocks.mapInPandas(_counts(passing), "lang string, phrase string, n long")
+        passing, blocks = HashFilter(found[-1], F.xxhash64("lang", "phrase")), blocks.select("lang", "relation", "phrases")
+        hashes = blocks.mapInPandas(_hash_counts(passing), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("f"))
+        blocks = stored(blocks.mapInPandas(_relation(passing, HashFilter(stored(hashes.filter(frequent)), F.col("hash"))), _RELATION))
     return totals, reduce(DataFrame.union, found)
 
 
