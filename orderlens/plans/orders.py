@@ -71,6 +71,13 @@ def order_rollup(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_fields(lines: DataFrame, fields: list[str]) -> DataFrame:
+    """The order's value of some fields only: order_name and the raw texts."""
+    per_file = lines.groupBy("name", "source_file").agg(*[_first_non_null(f) for f in fields])
+    current = per_file.groupBy("name").agg(F.max_by(F.struct(*fields), F.col("source_file")).alias("cur"))
+    return current.select(F.col("name").alias("order_name"), *[F.col(f"cur.{f}").alias(f) for f in fields])
+
+
 def current_lines(lines: DataFrame) -> DataFrame:
     """Lines of each order's latest export file only (all export columns).
 
@@ -128,7 +135,11 @@ def export_ingest(lines: DataFrame) -> DataFrame:
 
 def number_current_lines(current: DataFrame) -> DataFrame:
     """Type lines that are already the current version and number them within their order."""
-    typed = typed_lines(current)
+    return number_typed_lines(typed_lines(current))
+
+
+def number_typed_lines(typed: DataFrame) -> DataFrame:
+    """Position of current, typed lines within their order."""
     numbered = typed.withColumn("line_pos", F.row_number().over(Window.partitionBy("order_name").orderBy("line_uid")))
     return numbered.select(
         "line_uid", "source_file", "order_name", "line_pos",

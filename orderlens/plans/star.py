@@ -28,8 +28,8 @@ from orderlens.operators.ratios import ratio
 from orderlens.plans.orders import current_lines, order_rollup, returns_by_order
 
 
-def orders_with_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
-    """Order-grain records with their returned amount (0 when none)."""
+def orders_with_returns(lines: DataFrame, returns: DataFrame, *extra: str) -> DataFrame:
+    """Order-grain records with their returned amount (0 when none) and `extra` columns of the rollup."""
     r = order_rollup(lines)
     typed = r.select(
         "order_name",
@@ -43,6 +43,7 @@ def orders_with_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
         .cast("decimal(18,2)").alias("discount_amount"),
         F.when(F.col("discount_code") != "", F.col("discount_code")).alias("discount_code"),
         F.col("shipping_province").alias("state"),
+        *extra,
     )
     ret = returns_by_order(returns).select("order_name", "return_amount")
     return typed.join(ret, on="order_name", how="left").withColumn(
@@ -51,18 +52,31 @@ def orders_with_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def dim_customers(orders: DataFrame) -> DataFrame:
-    """One row per email key with surrogate id, first order, cohort and lifetime sums."""
+def customer_totals(orders: DataFrame) -> DataFrame:
+    """First order date, number of orders and lifetime sums per email key."""
     with_key = orders.filter(F.col("email_key").isNotNull())
     both = F.col("total").isNotNull() & F.col("return_amount").isNotNull()
-    agg = with_key.groupBy("email_key").agg(
+    return with_key.groupBy("email_key").agg(
         F.min("order_date").alias("first_order_date"),
         F.count(F.lit(1)).alias("num_orders"),
         F.sum("total").alias("lifetime_revenue"),
         F.sum("return_amount").alias("lifetime_returns"),
         F.sum(F.when(both, F.col("total") + F.col("return_amount"))).alias("net_lifetime_revenue"),
     )
-    numbered = dense_number(agg, ["email_key"], "customer_id")
+
+
+def dim_customers(orders: DataFrame) -> DataFrame:
+    """One row per email key with surrogate id, first order, cohort and lifetime sums."""
+    return customer_columns(number_customers(customer_totals(orders)))
+
+
+def number_customers(totals: DataFrame) -> DataFrame:
+    """Add the customer id, the rank of the email key."""
+    return dense_number(totals, ["email_key"], "customer_id")
+
+
+def customer_columns(numbered: DataFrame) -> DataFrame:
+    """The customer dimension from numbered totals."""
     return numbered.select(
         "customer_id",
         F.col("email_key").alias("email"),
@@ -226,6 +240,10 @@ class Star:
             self._memo[key] = build()
         return self._memo[key]
 
+    def use(self, **tables: DataFrame) -> None:
+        """Take some tables as given, e.g. from storage, instead of building them."""
+        self._memo |= tables
+
     @property
     def orders(self) -> DataFrame:
         return self._get("orders", lambda: orders_with_returns(self.lines, self.returns))

@@ -283,7 +283,9 @@ SELECT order_id, customer_id, order_date_key,
 FROM g""")
 
 FACT_ORDERS_COHORT_SQL = _with("""
-SELECT order_id, customer_id, order_date_key, CAST(cohort_month AS DATE) AS cohort_month, cohort_index,
+SELECT order_id, customer_id, order_date_key, order_revenue, product_count, sample_count,
+  package_protection_flag, discount_flag, discount_code, discount_amount, return_flag,
+  return_amount, state, CAST(cohort_month AS DATE) AS cohort_month, cohort_index,
   CAST(cohort_index % 12 AS INTEGER) AS cohort_index_mod12
 FROM fc""")
 

@@ -2,8 +2,11 @@
 
 Each function takes a SparkSession and the folder holding the raw tables
 (`order_lines`, `order_returns`, `inventory_snapshot`, `conversion_funnel`,
-`discount_code_sales`, `channel_sales`, `family_rules` as Parquet) and
-returns a lazy DataFrame.  Building blocks live in `orderlens.plans`.
+`discount_code_sales`, `channel_sales`, `channel_sources`, `family_rules` as
+Parquet) and returns a DataFrame.  Jobs that number keys, fit models or write
+files run Spark jobs when they are called; the others are lazy.  Files go to a
+fresh folder under `orderlens.output.dir`.  Building blocks live in
+`orderlens.plans`.
 """
 
 from __future__ import annotations
@@ -12,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import evaluation
-from orderlens.plans import cohort, families, features, kpis, orders, quality, rfm, segmentation, star
+from orderlens.plans import cohort, extracts, families, features, kpis, orders, quality, reconcile, retention, rfm, segmentation, star
+from orderlens.plans.refresh import warehouse_refresh as refresh
 from orderlens.sources import reports
+from orderlens.sources.outputs import output_dir, saved, saved_csv
 from orderlens.sources.tables import Inputs
 
 
@@ -25,18 +30,23 @@ def _star(spark: SparkSession, base_dir: str) -> star.Star:
 # --- ingest and order grain -------------------------------------------------
 
 def export_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current version of every export line, typed, with its position in the order."""
-    return orders.export_ingest(Inputs(spark, base_dir).order_lines)
+    """Current version of every export line, typed, with its position in the order.
+
+    Writes the typed lines and, beside them, the quarantined values.
+    """
+    lines, folder = Inputs(spark, base_dir).order_lines, output_dir(spark, "export")
+    saved(orders.export_rejects(lines), folder, "rejects")
+    return saved(orders.export_ingest(lines), folder, "lines")
 
 
 def export_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarantine of export values that are present but do not parse."""
-    return orders.export_rejects(Inputs(spark, base_dir).order_lines)
+    """Quarantine of export values that are present but do not parse, as written."""
+    return saved(orders.export_rejects(Inputs(spark, base_dir).order_lines), output_dir(spark, "export"), "rejects")
 
 
 def order_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest export file, export count and status per order name."""
-    return orders.order_upsert(Inputs(spark, base_dir).order_lines)
+    """Order table keyed by order name: latest export file, export count and status, as written."""
+    return saved(orders.order_upsert(Inputs(spark, base_dir).order_lines), output_dir(spark, "export"), "orders")
 
 
 def order_base(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,11 +127,8 @@ def orders_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fact_orders_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fact keys with cohort month, elapsed months and months modulo 12."""
-    return _star(spark, base_dir).fact_orders_cohort.select(
-        "order_id", "customer_id", "order_date_key", "cohort_month", "cohort_index",
-        "cohort_index_mod12",
-    )
+    """The fact table with cohort month, elapsed months and months modulo 12, as a new version of it."""
+    return saved(_star(spark, base_dir).fact_orders_cohort, output_dir(spark, "fact"), "fact_orders_cohort")
 
 
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -296,8 +303,8 @@ def _modelling(spark: SparkSession, base_dir: str, literal: bool = False) -> fea
 
 
 def first_order_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Leakage-safe features of each customer's first order, with the repeat label."""
-    return _modelling(spark, base_dir).features
+    """Leakage-safe features of each customer's first order, with the repeat label, as written."""
+    return saved(_modelling(spark, base_dir).features, output_dir(spark, "modelling"), "first_order_features")
 
 
 def first_order_features_literal(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -351,26 +358,100 @@ def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.classification_report(confusion_matrix(spark, base_dir))
 
 
+# --- repeat purchases and campaigns -------------------------------------------
+
+def second_order_timing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kaplan-Meier share of paying customers with a second order, by day since the first."""
+    base = _orders(spark, base_dir)
+    return retention.second_order_timing(base, rfm.paying_customer_rfm(rfm.customer_rfm(base)))
+
+
+def comp_to_paid_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers who started with a free order, and their first paid one."""
+    return retention.comp_to_paid_conversion(_orders(spark, base_dir))
+
+
+def product_repeat_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buyers, rebuyers and returning starters per product category."""
+    s = _star(spark, base_dir)
+    return retention.product_repeat_purchase(s.fact_orders, s.order_products)
+
+
+def campaign_audiences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contact lists of the retention campaigns; writes a file for each, and copies with pseudonyms."""
+    base, folder = _orders(spark, base_dir), output_dir(spark, "campaigns")
+    audiences = saved(retention.campaign_audiences(base, rfm.paying_customer_rfm(rfm.customer_rfm(base))), folder, "audiences")
+    retention.write_audiences(audiences, folder)
+    return audiences
+
+
+# --- reports and reconciliation -------------------------------------------------
+
+def report_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All views of the management report as one long table; writes each in its stated order."""
+    i = Inputs(spark, base_dir)
+    funnel = reports.load_conversion_funnel(i.table("conversion_funnel"))[0]
+    return extracts.write_extracts(extracts.report_extracts(_star(spark, base_dir), i.inventory_snapshot, funnel), output_dir(spark, "report"))
+
+
+def channel_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export orders and revenue per sales channel beside the sales-by-channel report."""
+    i = Inputs(spark, base_dir)
+    return reconcile.channel_reconciliation(i.order_lines, i.table("channel_sources"), reports.load_channel_sales(i.table("channel_sales"))[0])
+
+
+def refund_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refunds in the export beside the returns report, order by order."""
+    i = Inputs(spark, base_dir)
+    return reconcile.refund_reconciliation(i.order_lines, i.order_returns)
+
+
+def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the newest export file to the stored warehouse of the earlier ones; the orders that it changed."""
+    i = Inputs(spark, base_dir)
+    return refresh(i.order_lines, i.order_returns)
+
+
 # --- typed report loads ------------------------------------------------------
 
+def _loaded(spark: SparkSession, base_dir: str, report: str, load) -> DataFrame:
+    """Write the accepted rows, typed, and the rejected ones with their reason; return the accepted."""
+    accepted, rejected = load(Inputs(spark, base_dir).table(report))
+    folder = output_dir(spark, report)
+    saved(rejected, folder, "rejected")
+    return saved(accepted, folder, "accepted")
+
+
 def conversion_funnel_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted rows of the monthly funnel (month as primary key)."""
-    return reports.load_conversion_funnel(Inputs(spark, base_dir).table("conversion_funnel"))[0]
+    return _loaded(spark, base_dir, "conversion_funnel", reports.load_conversion_funnel)
 
 
 def discount_code_sales_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted rows of the sales-by-discount-code report."""
-    return reports.load_discount_code_sales(Inputs(spark, base_dir).table("discount_code_sales"))[0]
+    return _loaded(spark, base_dir, "discount_code_sales", reports.load_discount_code_sales)
 
 
 def channel_sales_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted rows of the sales-by-channel report."""
-    return reports.load_channel_sales(Inputs(spark, base_dir).table("channel_sales"))[0]
+    return _loaded(spark, base_dir, "channel_sales", reports.load_channel_sales)
 
 
 def inventory_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted rows of the inventory report."""
-    return reports.load_inventory(Inputs(spark, base_dir).inventory_snapshot)[0]
+    return _loaded(spark, base_dir, "inventory_snapshot", reports.load_inventory)
+
+
+def report_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value that keeps a row of the four reports from being loaded.
+
+    Writes the whole rejected rows with all their problems, so that they can be corrected.
+    """
+    i, folder, listed = Inputs(spark, base_dir), output_dir(spark, "report-rejects"), None
+    for report in reports.REPORTS:
+        problems = reports.listed_problems(report, saved(reports.rejected_rows(report, i.table(report)), folder, report))
+        listed = listed.union(problems) if listed else problems
+    return listed
 
 
 # --- segmentation -------------------------------------------------------------
@@ -396,8 +477,16 @@ def kmeans_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Three named RFM segments of the paying base."""
-    return _segmentation(spark, base_dir).segments()
+    """Three named RFM segments of the paying base.
+
+    Writes the segment file, its pseudonymised copy and the summary of the run.
+    """
+    run, folder = _segmentation(spark, base_dir), output_dir(spark, "segments")
+    segments = saved(run.segments(), folder, "segments")
+    saved_csv(segments, folder, "customer_segments")
+    saved_csv(segmentation.pseudonymised_segments(segments), folder, "customer_segments_pseudonymized")
+    saved_csv(run.segment_profile(), folder, "segment_profile")
+    return segments
 
 
 def segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -420,7 +509,7 @@ def segmentation_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole segmentation job; writes its files to a fresh output folder."""
     i = Inputs(spark, base_dir)
     return segmentation.run_segmentation(
-        i.order_lines, i.family_rules, segmentation.output_dir(spark, "segmentation")
+        i.order_lines, i.family_rules, output_dir(spark, "segmentation")
     )
 
 
@@ -452,8 +541,17 @@ def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeat_oof_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Out-of-fold repeat probabilities of both models for every modelling customer."""
-    return _classifier(spark, base_dir).out_of_fold()
+    """Out-of-fold repeat probabilities of both models for every modelling customer.
+
+    Writes them as a file with the emails and as one with pseudonyms.
+    """
+    from orderlens.plans.classifier import pseudonymised_predictions
+
+    folder = output_dir(spark, "predictions")
+    predictions = saved(_classifier(spark, base_dir).out_of_fold(), folder, "predictions")
+    saved_csv(predictions, folder, "repeat_predictions")
+    saved_csv(pseudonymised_predictions(predictions), folder, "repeat_predictions_pseudonymized")
+    return predictions
 
 
 def classifier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -467,7 +565,7 @@ def classifier_run(spark: SparkSession, base_dir: str) -> DataFrame:
     from orderlens.plans.classifier import run_classifier
 
     i = Inputs(spark, base_dir)
-    return run_classifier(i.order_lines, i.family_rules, segmentation.output_dir(spark, "classifier"))
+    return run_classifier(i.order_lines, i.family_rules, output_dir(spark, "classifier"))
 
 
 def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -476,4 +574,4 @@ def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
     i = Inputs(spark, base_dir)
     return build_warehouse(i.order_lines, i.order_returns, i.inventory_snapshot,
-                           segmentation.output_dir(spark, "warehouse"))
+                           output_dir(spark, "warehouse"))

@@ -111,3 +111,51 @@ def load_inventory(raw: DataFrame):
     typed = ["product_title", *[parse_int(F.col(c)).alias(c) for c in INVENTORY_UNITS]]
     checks = [(f"{c} is not an integer", parse_int(F.col(c)).isNull()) for c in INVENTORY_UNITS]
     return _split(raw, typed, checks)
+
+
+def _texts(**limits: int) -> dict[str, tuple[str, Column]]:
+    return {c: ("too long", F.length(F.col(c)) > n) for c, n in limits.items()}
+
+
+def _numbers(parser, *columns: str) -> dict[str, tuple[str, Column]]:
+    return {c: ("unparsable", parser(F.col(c)).isNull()) for c in columns}
+
+
+def _money(c: Column) -> Column:
+    return parse_decimal(c, 10, 2)
+
+
+REPORTS = ("conversion_funnel", "discount_code_sales", "channel_sales", "inventory_snapshot")
+
+
+def _value_checks(report: str) -> dict[str, tuple[str, Column]]:
+    """What speaks against a value of a report, by column: the reason and its condition."""
+    if report == "conversion_funnel":
+        return _numbers(_parse_date, "month") | _numbers(parse_int, *FUNNEL_COUNTS) | _numbers(lambda c: parse_decimal(c, 10, 8), "conversion_rate")
+    if report == "discount_code_sales":
+        texts = _texts(discount_name=100, discount_method=50, discount_type=50, discount_class=50)
+        return texts | _numbers(parse_int, "discounted_orders") | _numbers(_money, *DISCOUNT_MONEY)
+    if report == "channel_sales":
+        return _texts(sales_channel=100) | _numbers(parse_int, "orders") | _numbers(_money, *CHANNEL_MONEY)
+    return _numbers(parse_int, *INVENTORY_UNITS)
+
+
+def rejected_rows(report: str, raw: DataFrame) -> DataFrame:
+    """Rows of a report that its load rejects: unchanged, with all problems as (field, raw_value, reason).
+
+    Corrected rows can be loaded again once `problems` is dropped.
+    """
+    problems = []
+    for c, (reason, failed) in _value_checks(report).items():
+        blank = F.coalesce(F.col(c).rlike(r"^\s*$"), F.lit(True))
+        label = F.when(blank, F.lit("empty")).otherwise(F.lit(reason)) if reason == "unparsable" else F.lit(reason)
+        problems.append(F.when(F.coalesce(failed, F.lit(False)), F.struct(F.lit(c).alias("field"), F.col(c).alias("raw_value"), label.alias("reason"))))
+    if report == "conversion_funnel":
+        repeated = F.count(F.lit(1)).over(Window.partitionBy("month")) > 1
+        problems.append(F.when(repeated, F.struct(F.lit("month").alias("field"), F.col("month").alias("raw_value"), F.lit("repeated").alias("reason"))))
+    return raw.withColumn("problems", F.array_compact(F.array(*problems))).filter(F.size("problems") > 0)
+
+
+def listed_problems(report: str, rejected: DataFrame) -> DataFrame:
+    """One row per problem of the rejected rows: report, row_label (the row's first column), field, raw_value, reason."""
+    return rejected.select(F.lit(report).alias("report"), F.col(rejected.columns[0]).alias("row_label"), F.inline("problems"))

@@ -76,6 +76,8 @@ CHANNEL_SALES_SCHEMA = T.StructType([
               "net_sales", "shipping_charges", "taxes", "total_sales")
 ])
 
+CHANNEL_SOURCES_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("source_code", "sales_channel")])
+
 CONDITION_TYPE = T.StructType([
     T.StructField("field", T.StringType()),
     T.StructField("contains", T.ArrayType(T.StringType())),
@@ -96,6 +98,7 @@ SCHEMAS = {
     "conversion_funnel": CONVERSION_FUNNEL_SCHEMA,
     "discount_code_sales": DISCOUNT_CODE_SALES_SCHEMA,
     "channel_sales": CHANNEL_SALES_SCHEMA,
+    "channel_sources": CHANNEL_SOURCES_SCHEMA,
     "family_rules": FAMILY_RULES_SCHEMA,
 }
 

@@ -2,57 +2,57 @@
 
 Export files land in a folder as the storefront produces them; a re-export
 repeats orders that were already ingested.  The stream reads the landing
-folder as Parquet with the fixed export schema (never inferred) and, per
-micro-batch, appends the batch's lines to a line log partitioned by
-`batch_id`.  The table readers use is the current-version view of the log:
-each order's rows from its latest export file, from all batches that carried
-parts of it, typed and numbered exactly as the batch ingest does; a file that
-lands twice counts once, by line_uid.  A late file holding an order therefore replaces
-all of that order's earlier rows, and orders it does not hold are untouched.
+folder as Parquet with the fixed export schema (never inferred) and merges
+every micro-batch into one table of current lines, typed and numbered exactly
+as the batch ingest does: after each batch the table on disk holds each
+order's lines from its latest export file and nothing else.  A late file
+holding an order replaces all of that order's earlier rows; orders it does not
+hold are untouched, and so are the parts of the table without such orders.
 
 Exactly once: the file source records the files of each batch in the
-checkpoint before the batch runs, and the sink overwrites only the
-partition `batch_id = N` (dynamic partition overwrite).  A batch that is
-replayed after a stop or a lost executor (including one that stopped half
-written) rewrites the same partition with the same rows, so a restart
-neither loses nor repeats rows.
-
-The log only grows by the size of each batch; the view costs one
-map-side-combined aggregate (latest file per order) and a semi-join over
-the log.  Compacting the log is a batch rewrite of the view.
+checkpoint before the batch runs, and merging lines that are already in the
+table changes nothing, as they count once by line_uid.  A batch that is
+replayed after a stop or a lost executor therefore leaves the table as it is,
+also if the first try had replaced some parts already.  An order whose lines
+arrive in several batches is put together again.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.plans.orders import number_current_lines
+from orderlens.plans.orders import number_typed_lines, typed_lines
+from orderlens.sources.parted import PART, PartedTable, order_part
 from orderlens.sources.tables import SCHEMAS
 
-# Export columns the line table needs.
-LOG_COLUMNS = [
-    "line_uid", "source_file", "name", "lineitem_name", "lineitem_sku", "vendor",
-    "lineitem_quantity", "lineitem_price",
-]
+LINES_SCHEMA = T.StructType([
+    T.StructField(name, kind) for name, kind in [
+        ("line_uid", T.LongType()), ("source_file", T.StringType()), ("order_name", T.StringType()),
+        ("line_pos", T.IntegerType()), ("is_first", T.BooleanType()), ("lineitem_name", T.StringType()),
+        ("lineitem_sku", T.StringType()), ("vendor", T.StringType()), ("quantity", T.IntegerType()),
+        ("price", T.DecimalType(18, 2)),
+    ]
+])
 
 
-def _log_path(table_dir: str) -> str:
-    return os.path.join(table_dir, "lines")
+def line_table(spark: SparkSession, table_dir: str) -> PartedTable:
+    return PartedTable(spark, table_dir, LINES_SCHEMA)
 
 
-def append_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Write one micro-batch's lines as partition `batch_id` of the log (idempotent)."""
-    (
-        batch.select(*LOG_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(_log_path(table_dir))
-    )
+def merge_batch(batch: DataFrame, table_dir: str) -> None:
+    """Bring the table up to date with one micro-batch of export lines (idempotent)."""
+    table = line_table(batch.sparkSession, table_dir)
+    new = typed_lines(batch).withColumn(PART, order_part(F.col("order_name")))
+    touched = [r[0] for r in new.select(PART).distinct().collect()]
+    if not touched:
+        return
+    every = table.read(touched).drop("line_pos", "is_first").unionByName(new).dropDuplicates(["line_uid"])
+    latest = every.groupBy("order_name").agg(F.max("source_file").alias("source_file"))
+    current = every.join(latest, ["order_name", "source_file"], "left_semi").drop(PART)
+    table.replace(number_typed_lines(current).withColumn(PART, order_part(F.col("order_name"))))
 
 
 def start_ingest(
@@ -63,7 +63,7 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream from `landing_dir` into the log under `table_dir`.
+    """Start the stream from `landing_dir` into the table at `table_dir`.
 
     With `available_now` the query ingests every file present and stops;
     otherwise it keeps watching the folder.
@@ -73,7 +73,7 @@ def start_ingest(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(landing_dir)
     writer = (
-        lines.writeStream.foreachBatch(lambda df, bid: append_batch(df, bid, table_dir))
+        lines.writeStream.foreachBatch(lambda batch, _: merge_batch(batch, table_dir))
         .option("checkpointLocation", checkpoint_location)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -81,11 +81,8 @@ def start_ingest(
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested table: current lines of every order seen so far, typed and numbered."""
-    log = spark.read.parquet(_log_path(table_dir))
-    latest = log.groupBy("name").agg(F.max("source_file").alias("source_file"))
-    current = log.join(latest, on=["name", "source_file"], how="left_semi")
-    return number_current_lines(current.drop("batch_id").dropDuplicates(["line_uid"]))
+    """The table as stored: current lines of every order seen so far, typed and numbered."""
+    return line_table(spark, table_dir).read().drop(PART)
 
 
 def ingest_available(

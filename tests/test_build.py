@@ -24,10 +24,6 @@ def test_build_matches_standalone_jobs(spark, scratch_dir):
     for name in CHECKED:
         written = spark.read.parquet(report[name]["path"])
         expected = getattr(Q, name)(spark, base)
-        if name == "fact_orders_cohort":
-            # The build writes the whole new fact version; the job returns its key and cohort columns.
-            assert set(expected.columns) <= set(written.columns)
-            written = written.select(*expected.columns)
         assert written.columns == expected.columns, name
         assert normalized(written.collect()) == normalized(expected.collect()), name
         assert report[name]["rows"] == expected.count(), name
