@@ -28,7 +28,7 @@ from orderlens.sources.outputs import output_dir
 from orderlens.sources.parted import ORDERS_PER_PART, PART, PartedTable, order_part
 from orderlens.sources.tables import ORDER_LINES_SCHEMA, ORDER_RETURNS_SCHEMA
 
-CUSTOMER_PARTS = 64
+CUSTOMER_PARTS = 16
 _PRODUCT_LINES = ["line_uid", "source_file", "name", "lineitem_name", "lineitem_price", "lineitem_quantity"]
 _CHANGES = {"status": "financial_status", "revenue": "total", "cohort_month": "cohort_month"}
 
@@ -93,9 +93,11 @@ class StoredWarehouse:
         changes = self._changes(after, replaced, moved).checkpoint()
 
         self._apply_lines(lines)
-        others = self.customers.read().drop(PART, "customer_id").join(emails, "email_key", "left_anti")
-        part = F.pmod(F.xxhash64("email_key"), F.lit(CUSTOMER_PARTS)).cast("int")
-        self.customers.replace(star.number_customers(others.unionByName(totals)).withColumn(PART, part))
+        others = self._customers().drop(PART, "customer_id").join(emails, "email_key", "left_anti")
+        # Emails whose last order went to another one keep a row without orders, so that their part is replaced too.
+        gone = emails.join(totals, "email_key", "left_anti").withColumn("num_orders", F.lit(0).cast("long"))
+        customers = star.number_customers(others.unionByName(totals)).unionByName(gone, allowMissingColumns=True)
+        self.customers.replace(customers.withColumn(PART, F.pmod(F.xxhash64("email_key"), F.lit(CUSTOMER_PARTS)).cast("int")))
         untouched = self.orders.read(self._parts(after)).join(after.select("order_name"), "order_name", "left_anti")
         self.orders.replace(untouched.unionByName(after))
         return changes
@@ -111,9 +113,12 @@ class StoredWarehouse:
             *[f"{side}_{name}" for name in _CHANGES for side in ("old", "new")],
         )
 
+    def _customers(self) -> DataFrame:
+        return self.customers.read().filter("num_orders > 0")
+
     @property
     def dim_customers(self) -> DataFrame:
-        return star.customer_columns(self.customers.read())
+        return star.customer_columns(self._customers())
 
     @property
     def star(self) -> star.Star:

@@ -390,8 +390,11 @@ def campaign_audiences(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """All views of the management report as one long table; writes each in its stated order."""
     i = Inputs(spark, base_dir)
-    funnel = reports.load_conversion_funnel(i.table("conversion_funnel"))[0]
-    return extracts.write_extracts(extracts.report_extracts(_star(spark, base_dir), i.inventory_snapshot, funnel), output_dir(spark, "report"))
+    funnel, folder, tables = reports.load_conversion_funnel(i.table("conversion_funnel"))[0], output_dir(spark, "report"), _star(spark, base_dir)
+    for name in ("orders", "dim_customers", "fact_orders_cohort"):  # read by several views
+        tables.materialize(name, f"{folder}/tables/{name}")
+    tables.use(fact_orders=tables.fact_orders_cohort.select(*star.FACT_COLUMNS))
+    return extracts.write_extracts(extracts.report_extracts(tables, i.inventory_snapshot, funnel), f"{folder}/views")
 
 
 def channel_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -479,7 +482,7 @@ def kmeans_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three named RFM segments of the paying base.
 
-    Writes the segment file, its pseudonymised copy and the summary of the run.
+    Writes the segment file, its pseudonymised copy and the profile of the segments.
     """
     run, folder = _segmentation(spark, base_dir), output_dir(spark, "segments")
     segments = saved(run.segments(), folder, "segments")

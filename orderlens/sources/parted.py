@@ -74,7 +74,10 @@ class PartedTable:
         return rows if parts is None else rows.filter(F.col(PART).isin(parts))
 
     def replace(self, rows: DataFrame) -> None:
-        """Put `rows`, all rows of the parts that they name, in place of what these parts hold."""
+        """Put `rows`, all rows of the parts that they name, in place of what these parts hold.
+
+        A part that no row names stays as it is; it can't be emptied.
+        """
         update = os.path.join(self.staged, uuid.uuid4().hex)
         rows.select(*self.schema.fieldNames()).repartition(PART).write.parquet(update)
         self._finish(update)
