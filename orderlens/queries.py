@@ -467,7 +467,7 @@ def silhouette_by_frequency_band(spark: SparkSession, base_dir: str) -> DataFram
     pts = c.features.dropna(subset=segmentation.Z_COLS).join(
         c.paying.select("email", "frequency"), on="email"
     ).withColumn("band", F.least(F.col("frequency"), F.lit(3)).cast("int"))
-    return mean_silhouette(pts, "email", "band", segmentation.Z_COLS)
+    return mean_silhouette(pts, "band", segmentation.Z_COLS)
 
 
 def _segmentation(spark: SparkSession, base_dir: str) -> segmentation.Segmentation:

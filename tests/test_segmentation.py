@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from orderlens import queries as Q
 from orderlens.operators.clustering import assign_expr, fit_sweep, prepare_points
-from orderlens.operators.silhouette import mean_silhouette, mean_silhouettes, point_silhouettes
+from orderlens.operators.silhouette import _distinct, _keys, _typed, mean_silhouette, mean_silhouettes, point_silhouettes
 from orderlens.plans.segmentation import (
     FREEBIE,
     LAPSED_ONE_TIME,
@@ -56,17 +56,30 @@ def test_silhouette_matches_brute_force_with_odd_points(spark):
     assert len(got) == len(x)
     for i in range(len(x)):
         assert math.isclose(got[f"p{i}"], expected[i], rel_tol=1e-9, abs_tol=1e-12)
-    mean = mean_silhouette(df, "id", "cluster", ["a", "b", "c"], tile_rows=16).first()[0]
+    mean = mean_silhouette(df, "cluster", ["a", "b", "c"], tile_rows=16).first()[0]
     assert math.isclose(mean, expected.mean(), rel_tol=1e-9)
 
 
+def test_equal_points_are_compared_once_and_counted_each(spark):
+    # Few places, many copies of each, and one place that belongs to two clusters.
+    places = np.array([[0.0, 0, 0], [0, 1, 0], [5, 5, 5], [5, 6, 5], [-0.0, 0, 0]])
+    labels = np.array([0, 0, 1, 1, 1])
+    copies = np.array([40, 1, 25, 3, 2])
+    x, y = np.repeat(places, copies, axis=0), np.repeat(labels, copies)
+    df = _points(spark, x, y)
+    got = {r["id"]: r["silhouette"] for r in point_silhouettes(df, "id", ["cluster"], ["a", "b", "c"], tile_rows=2).collect()}
+    assert [got[f"p{i}"] for i in range(len(x))] == pytest.approx(brute_silhouette(x, y).tolist())
+    assert mean_silhouette(df, "cluster", ["a", "b", "c"]).first()[0] == pytest.approx(brute_silhouette(x, y).mean())
+    assert _distinct(_typed(df, ["cluster"], ["a", "b", "c"]), _keys(1, 3)).count() == len(places)
+
+
 def test_silhouette_of_several_labelings_and_single_cluster(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(0, 1, (25, 3))
     l1 = (x[:, 0] > 0).astype(int)
     df = _points(spark, x, l1).withColumn("one", F.lit(0))
     res = {r["labeling"]: r["mean_silhouette"]
-           for r in mean_silhouettes(df, "id", ["cluster", "one"], ["a", "b", "c"], tile_rows=8).collect()}
+           for r in mean_silhouettes(df, ["cluster", "one"], ["a", "b", "c"], tile_rows=8).collect()}
     assert math.isclose(res[0], brute_silhouette(x, l1).mean(), rel_tol=1e-9)
     assert res[1] is None
 
