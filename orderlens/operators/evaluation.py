@@ -17,8 +17,12 @@ Definitions:
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.session import checkpoint_dir
 
@@ -174,3 +178,18 @@ def classification_report(confusion: DataFrame) -> DataFrame:
         row("weighted avg", weighted(0), weighted(1), weighted(2), total),
     )
     return agg.select(F.inline(rows))
+
+
+def _tail(x: float, degrees: int) -> float:
+    """Probability that a chi-square variable is at least x, by its finite series for whole degrees of freedom."""
+    half, odd = x / 2, degrees % 2 / 2
+    if half <= 0:
+        return 1.0
+    terms = (math.exp((j + odd) * math.log(half) - half - math.lgamma(j + odd + 1)) for j in range(degrees // 2))
+    return min(1.0, math.fsum(terms) + (math.erfc(math.sqrt(half)) if odd else 0.0))
+
+
+@F.pandas_udf(T.DoubleType())
+def chi_square_tail(x: pd.Series, degrees: pd.Series) -> pd.Series:
+    """Significance of chi-square statistics, for small tables of results; null for a null statistic."""
+    return pd.Series([None if pd.isna(a) else _tail(a, int(d)) for a, d in zip(x, degrees, strict=True)], dtype="float64")

@@ -14,10 +14,11 @@ first-order features.  It is kept to measure that leak, not to train on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import geography, products
+from orderlens.operators.evaluation import chi_square_tail
 from orderlens.operators.numbering import ordinal_within_group
 from orderlens.plans.families import order_basket_features
 from orderlens.plans.orders import order_base
@@ -108,6 +109,37 @@ def majority_baseline(features: DataFrame) -> DataFrame:
     )
 
 
+VALUE_BAND = 50
+
+
+def first_order_repeat_rates(features: DataFrame) -> DataFrame:
+    """Repeat rate by each value of each first-order attribute, with a chi-square test per attribute.
+
+    The order value counts in bands of VALUE_BAND, named by their lower bound.  The test asks whether
+    customers with different values come back at different rates; it is null when all customers
+    behave alike or have the same value.
+    """
+    text = {c: F.col(c).cast("string") for c in features.columns if c not in ("email", "repeat")}
+    text["first_order_value"] = (F.floor(F.col("first_order_value") / VALUE_BAND) * VALUE_BAND).cast("string")
+    values = F.inline(F.array(*[F.struct(F.lit(c).alias("attribute"), v.alias("value")) for c, v in text.items()]))
+    counts = features.select("repeat", values).groupBy("attribute", "value").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("repeat") == 1).alias("repeaters")
+    )
+    # From here on one row for each value of an attribute.
+    alike = Window.partitionBy("attribute")
+    overall = F.sum("repeaters").over(alike) / F.sum("customers").over(alike)
+    expected = F.col("customers") * F.col("overall")
+    # Both outcomes of a value miss their expectation by the same number of customers.
+    missed = (F.col("repeaters") - expected) ** 2 / (expected * (1 - F.col("overall")))
+    tested = (F.col("overall") > 0) & (F.col("overall") < 1) & (F.col("degrees") > 0)
+    rated = counts.withColumns({"overall": overall, "degrees": (F.count(F.lit(1)).over(alike) - 1).cast("int")})
+    scored = rated.withColumn("chi_square", F.sum(F.when(tested, missed)).over(alike))
+    return scored.select(
+        "attribute", "value", "customers", "repeaters", (F.col("repeaters") / F.col("customers")).alias("repeat_rate"),
+        F.round("chi_square", 6).alias("chi_square"), "degrees", chi_square_tail("chi_square", "degrees").cast("decimal(5,4)").alias("p_value"),
+    )
+
+
 SPLIT_SEED = 42
 N_FOLDS = 5
 

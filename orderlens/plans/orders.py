@@ -71,10 +71,14 @@ def order_rollup(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_versions(lines: DataFrame, fields: list[str]) -> DataFrame:
+    """Some fields of every order as each export file gave them: name, source_file and the raw texts."""
+    return lines.groupBy("name", "source_file").agg(*[_first_non_null(f) for f in fields])
+
+
 def order_fields(lines: DataFrame, fields: list[str]) -> DataFrame:
     """The order's value of some fields only: order_name and the raw texts."""
-    per_file = lines.groupBy("name", "source_file").agg(*[_first_non_null(f) for f in fields])
-    current = per_file.groupBy("name").agg(F.max_by(F.struct(*fields), F.col("source_file")).alias("cur"))
+    current = order_versions(lines, fields).groupBy("name").agg(F.max_by(F.struct(*fields), F.col("source_file")).alias("cur"))
     return current.select(F.col("name").alias("order_name"), *[F.col(f"cur.{f}").alias(f) for f in fields])
 
 

@@ -1,15 +1,15 @@
-"""The order export beside the storefront's own reports.
+"""The order export beside the storefront's own reports and its own earlier files.
 
-Both sides are reduced to one row per channel or order before they are joined.
+Both sides of a report are reduced to one row per channel or order before they are joined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import parse
-from orderlens.plans.orders import order_fields, order_upsert, returns_by_order
+from orderlens.plans.orders import order_fields, order_upsert, order_versions, returns_by_order
 
 
 def _money(amount: Column | str) -> Column:
@@ -57,3 +57,32 @@ def refund_reconciliation(lines: DataFrame, returns: DataFrame) -> DataFrame:
         "order_name", refund.alias("refunded"), back.alias("returned"),
         (refund - back).cast("decimal(18,2)").alias("difference"), status.alias("status"),
     )
+
+
+def revenue_restatement(lines: DataFrame) -> DataFrame:
+    """How each export file changed the orders, revenue and refunds of the months reported before.
+
+    One row per month and file after which the month's figures differ from those before it.  Every
+    version of an order takes back what the preceding one added to its month and adds its own, so
+    only the few versions of one order are ever sorted together, and then the files of one month.
+    """
+    versions = order_versions(lines, ["paid_at", "total", "refunded_amount"]).select(
+        "name", "source_file", F.struct(
+            F.trunc(parse.leading_date("paid_at"), "MM").alias("month"), F.lit(1).alias("orders"),
+            _money(parse.parse_money("total")).alias("revenue"), _money(parse.parse_money("refunded_amount")).alias("refunds"),
+        ).alias("now"),
+    )
+    before = versions.withColumn("before", F.lag("now").over(Window.partitionBy("name").orderBy("source_file")))
+    figures = ["orders", "revenue", "refunds"]
+    signed = lambda version, sign: F.struct(F.col(f"{version}.month").alias("month"), *[(F.col(f"{version}.{f}") * sign).alias(f) for f in figures])
+    changes = (
+        before.select("source_file", F.inline(F.array(signed("now", 1), signed("before", -1)))).filter("month is not null")
+        .groupBy("month", "source_file").agg(*[F.sum(f).alias(f) for f in figures])
+        .filter("orders <> 0 or revenue <> 0 or refunds <> 0")
+    )
+    so_far = Window.partitionBy("month").orderBy("source_file")
+    total = {f: F.sum(f).over(so_far) for f in figures}
+    return changes.select(
+        "month", "source_file", total["orders"].alias("orders"), _money(total["revenue"]).alias("revenue"), _money(total["refunds"]).alias("refunds"),
+        _money(total["revenue"] - total["refunds"]).alias("net_revenue"), _money(F.col("revenue") - F.col("refunds")).alias("net_change"),
+    )

@@ -23,6 +23,23 @@ def whole_days(start: Column, end: Column) -> Column:
     return F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(_DAY_MICROS)).cast("int")
 
 
+def _first_two_orders(orders: DataFrame, *fields: str) -> DataFrame:
+    """Each customer's first two orders with their place, by time, ties by order name.
+
+    The limit on the row number is applied before the shuffle as well: two orders a customer and task travel.
+    """
+    base = base_orders(orders).select(F.col("email_key").alias("email"), "created_utc", "order_name", *fields)
+    place = F.row_number().over(Window.partitionBy("email").orderBy("created_utc", "order_name"))
+    return base.withColumn("place", place).filter(F.col("place") <= 2)
+
+
+def _first_and_second(orders: DataFrame) -> DataFrame:
+    """When each customer ordered first and second; `second` is null after one order."""
+    return _first_two_orders(orders).groupBy("email").agg(
+        F.min("created_utc").alias("first"), F.max(F.when(F.col("place") == 2, F.col("created_utc"))).alias("second")
+    )
+
+
 def second_order_timing(orders: DataFrame, paying: DataFrame) -> DataFrame:
     """Share of paying customers with a second order by day since the first (Kaplan-Meier).
 
@@ -30,15 +47,10 @@ def second_order_timing(orders: DataFrame, paying: DataFrame) -> DataFrame:
     of all.  `repeat_share` = 1 - product of (1 - second_orders / at_risk) over the days so far.
     One row per day on which a second order was placed.
     """
-    base = base_orders(orders).select(F.col("email_key").alias("email"), "created_utc")
-    # The limit on the row number is applied before the shuffle as well: two orders a customer and task travel.
-    place = F.row_number().over(Window.partitionBy("email").orderBy("created_utc"))
-    firsts = base.withColumn("place", place).filter(F.col("place") <= 2)
-    waits = firsts.groupBy("email").agg(F.min("created_utc").alias("first"), F.max("created_utc").alias("second"), (F.count(F.lit(1)) > 1).alias("ended"))
-    end = F.when(F.col("ended"), F.col("second")).otherwise(base.agg(F.max("created_utc")).scalar())
+    end = F.coalesce("second", base_orders(orders).agg(F.max("created_utc")).scalar())
     per_day = (
-        waits.join(paying.select("email"), "email", "left_semi").groupBy(whole_days(F.col("first"), end).alias("day"))
-        .agg(F.count(F.lit(1)).alias("leaving"), F.count_if("ended").alias("second_orders"))
+        _first_and_second(orders).join(paying.select("email"), "email", "left_semi").groupBy(whole_days(F.col("first"), end).alias("day"))
+        .agg(F.count(F.lit(1)).alias("leaving"), F.count("second").alias("second_orders"))
     )
     # One row for each day since the shop's first order, so a single ordered window is enough.
     later, earlier = (Window.orderBy(o).rowsBetween(Window.unboundedPreceding, Window.currentRow) for o in (F.desc("day"), F.asc("day")))
@@ -48,6 +60,68 @@ def second_order_timing(orders: DataFrame, paying: DataFrame) -> DataFrame:
     return risk.withColumn("repeat_share", 1 - kept).filter("second_orders > 0").select("day", "at_risk", "second_orders", "repeat_share")
 
 
+RECENT_DAYS = 90
+
+
+def _month_number(at: Column) -> Column:
+    """Number of the UTC calendar month since the year 0."""
+    utc = F.to_utc_timestamp(at, F.current_timezone())
+    return F.year(utc) * 12 + F.month(utc) - 1
+
+
+def lifecycle_flow(orders: DataFrame, paying: DataFrame) -> DataFrame:
+    """Paying customers by their state at the start and at the end of every month.
+
+    A customer with one order is `recent` for RECENT_DAYS whole days and `lapsed` after that, with two
+    or more orders `repeat`.  Only three months matter for a customer: those of the first order, of
+    lapsing and of the second order.  Customers are counted by these before they are spread over months.
+    """
+    lapse = F.timestamp_micros(F.unix_micros("first") + F.lit((RECENT_DAYS + 1) * _DAY_MICROS - 1))
+    alike = (
+        _first_and_second(orders).join(paying.select("email"), "email", "left_semi")
+        .groupBy(_month_number(F.col("first")).alias("start"), _month_number(lapse).alias("lapse"), _month_number(F.col("second")).alias("return"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    last = paying.agg(_month_number(F.max("last_order"))).scalar()
+    months = alike.select("*", F.explode(F.sequence("start", last)).alias("number"))
+
+    def state(month: Column) -> Column:
+        """State at the first instant of a month, from the months before it."""
+        return F.when(F.col("return") < month, "repeat").when(F.col("lapse") < month, "lapsed").when(F.col("start") < month, "recent").otherwise("none")
+
+    month = F.make_date(F.floor(F.col("number") / 12).cast("int"), F.col("number") % 12 + 1, F.lit(1))
+    return months.groupBy(month.alias("month"), state(F.col("number")).alias("from_state"), state(F.col("number") + 1).alias("to_state")).agg(
+        F.sum("customers").alias("customers")
+    )
+
+
+def second_order_products(orders: DataFrame, paying: DataFrame, lines: DataFrame) -> DataFrame:
+    """What customers buy in their second order, by each product of their first one.
+
+    `lines` are the current export lines.  Names that differ in case or outer white space are one product.
+    `share` is the part of the first product's buyers who then buy the second one; `lift` compares it
+    with the part of all returning customers who do.
+    """
+    returning = _first_and_second(orders).filter("second is not null").join(paying.select("email"), "email", "left_semi")
+    name = F.col("lineitem_name")
+    held = lines.filter(products.is_product_name(name) & ~products.product_category(name).ilike("%package protection%")).select(
+        F.col("name").alias("order_name"), F.lower(F.regexp_replace(name, r"^\s+|\s+$", "")).alias("product")
+    )
+    bought = _first_two_orders(orders).join(returning.select("email"), "email", "left_semi").join(held, "order_name").select("email", "place", "product").distinct()
+    first = bought.filter("place = 1").select("email", F.col("product").alias("first_product"))
+    second = bought.filter("place = 2").select("email", F.col("product").alias("second_product"))
+    pairs = first.join(second, "email").groupBy("first_product", "second_product").agg(F.count(F.lit(1)).alias("customers"))
+    buyers = lambda side, product, count: side.groupBy(product).agg(F.count(F.lit(1)).alias(count))
+    share = F.col("customers") / F.col("first_buyers")
+    return (
+        pairs.join(buyers(first, "first_product", "first_buyers"), "first_product").join(buyers(second, "second_product", "second_buyers"), "second_product")
+        .select(
+            "first_product", "second_product", "customers", "first_buyers", "second_buyers", share.alias("share"),
+            (share / (F.col("second_buyers") / returning.agg(F.count(F.lit(1))).scalar())).alias("lift"),
+        )
+    )
+
+
 def comp_to_paid_conversion(orders: DataFrame) -> DataFrame:
     """Customers whose first order was free, with their first paid order if there is one.
 

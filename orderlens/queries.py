@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import evaluation
-from orderlens.plans import cohort, extracts, families, features, kpis, orders, quality, reconcile, retention, rfm, segmentation, star
+from orderlens.plans import cohort, extracts, families, features, identities, kpis, orders, quality, reconcile, retention, rfm, segmentation, shareable, star
 from orderlens.plans.refresh import warehouse_refresh as refresh
 from orderlens.sources import reports
 from orderlens.sources.outputs import output_dir, saved, saved_csv
@@ -371,6 +371,29 @@ def comp_to_paid_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     return retention.comp_to_paid_conversion(_orders(spark, base_dir))
 
 
+def lifecycle_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paying customers moving between recent, lapsed and repeat buyers, month by month."""
+    base = _orders(spark, base_dir)
+    return retention.lifecycle_flow(base, rfm.paying_customer_rfm(rfm.customer_rfm(base)))
+
+
+def second_order_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products of the second order by those of the first, to choose what to offer after a purchase."""
+    lines = Inputs(spark, base_dir).order_lines
+    base = orders.order_base(lines)
+    return retention.second_order_products(base, rfm.paying_customer_rfm(rfm.customer_rfm(base)), orders.current_lines(lines))
+
+
+def first_order_repeat_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeat rate by each value of each first-order attribute, with a chi-square test per attribute."""
+    return features.first_order_repeat_rates(_modelling(spark, base_dir).features)
+
+
+def customer_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The person behind each customer email, recognised by shared phone numbers."""
+    return identities.customer_identities(Inputs(spark, base_dir).order_lines)
+
+
 def product_repeat_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
     """Buyers, rebuyers and returning starters per product category."""
     s = _star(spark, base_dir)
@@ -409,6 +432,17 @@ def refund_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile.refund_reconciliation(i.order_lines, i.order_returns)
 
 
+def revenue_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each export file changed the revenue already reported for a month."""
+    return reconcile.revenue_restatement(Inputs(spark, base_dir).order_lines)
+
+
+def shareable_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The export without contact details and product names, as written to a folder that can be passed on."""
+    i = Inputs(spark, base_dir)
+    return saved(shareable.shareable_export(i.order_lines, i.family_rules), output_dir(spark, "shareable"), "order_lines")
+
+
 def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply the newest export file to the stored warehouse of the earlier ones; the orders that it changed."""
     i = Inputs(spark, base_dir)
@@ -482,13 +516,14 @@ def kmeans_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three named RFM segments of the paying base.
 
-    Writes the segment file, its pseudonymised copy and the profile of the segments.
+    Writes the segment file, its pseudonymised copy, the profile of the segments and a summary of the run.
     """
     run, folder = _segmentation(spark, base_dir), output_dir(spark, "segments")
     segments = saved(run.segments(), folder, "segments")
     saved_csv(segments, folder, "customer_segments")
     saved_csv(segmentation.pseudonymised_segments(segments), folder, "customer_segments_pseudonymized")
     saved_csv(run.segment_profile(), folder, "segment_profile")
+    saved_csv(segmentation.segmentation_summary(run, ks=[]), folder, "summary")
     return segments
 
 
