@@ -4,6 +4,9 @@ STAGES lists the stages in order.  Each is a function (spark, docs, folder) of t
 documents that its predecessor kept and of the folder with the side tables (labels,
 benchmark).  `run` applies them in turn and writes what each one keeps, so a stage can
 be run again from its predecessor's files.
+
+Documents are told apart by doc_id.  The stages that remove documents keep those without an id; rows that
+share one are kept or removed together.  Null and empty texts are judged as texts without words.
 """
 
 from __future__ import annotations

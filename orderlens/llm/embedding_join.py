@@ -27,8 +27,11 @@ OWN_BLOCK, OTHER_BLOCK = 4096, 16384  # vectors of a cell compared in one task
 _CLOSE = 1e-4  # single-precision results this near to the threshold are computed again
 
 
-def _unit(vectors: pd.Series) -> np.ndarray:
-    rows = np.stack([np.frombuffer(v, "<f8") for v in vectors])
+def _unit(vectors: pd.Series, width: int) -> np.ndarray:
+    """Vectors at length 1, filled up with zeros to one width; that changes no angle between equally long ones."""
+    rows = np.zeros((len(vectors), width))
+    for row, v in zip(rows, vectors, strict=True):
+        row[: len(v) // 8] = np.frombuffer(v, "<f8")
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -44,21 +47,22 @@ def _distances(pivots: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                angle = np.arccos(np.clip(_unit(batch["vector"]) @ pivots.T, -1, 1))
+                angle = np.arccos(np.clip(_unit(batch["vector"], pivots.shape[1]) @ pivots.T, -1, 1))
                 yield batch.assign(cell=angle.argmin(axis=1), angles=list(angle))
 
     return run
 
 
-def _links(least: float):
+def _links(least: float, width: int):
     def run(_, rows: pd.DataFrame) -> pd.DataFrame:
         """Links of a block of a cell's own vectors: how many each has, and its class within the block."""
         rows = rows.reset_index(drop=True)
         own, other = rows.index[rows["own"]].to_numpy(), rows.index[~rows["own"]].to_numpy()
         if not len(own) or not len(other):
             return pd.DataFrame({"vec_id": [], "links": [], "root": []}).astype("int64")
-        unit, ids, copies = _unit(rows["vector"]), rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
+        unit, ids, copies = _unit(rows["vector"], width), rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
         short, links = unit[other].astype(np.float32), np.zeros(len(rows), np.int64)
+        size = rows["vector"].map(len).to_numpy()
         order, root = np.argsort(ids, kind="stable"), np.empty(len(rows), np.int64)
         root[order] = ids[order]
         for at in range(0, len(own), 256):
@@ -67,7 +71,7 @@ def _links(least: float):
             linked = near >= least
             i, j = np.nonzero(np.abs(near - np.float32(least)) < _CLOSE)
             linked[i, j] = np.einsum("ij,ij->i", unit[part[i]], unit[other[j]]) >= least
-            linked &= ids[part][:, None] != ids[other][None, :]
+            linked &= (ids[part][:, None] != ids[other][None, :]) & (size[part][:, None] == size[other][None, :])
             links[part] = linked @ copies[other]
             for k in np.flatnonzero(links[part]):
                 joined = np.isin(root, np.append(root[other[linked[k]]], root[part[k]]))
@@ -85,7 +89,7 @@ def embedding_links(embeddings: DataFrame, least_cosine: float = 0.9, pivots: in
     Returns one row per row: vec_id, n_links (other vectors within `least_cosine`), component_id
     (the least vec_id reachable over links, itself included) and kept (vec_id = component_id).
     Null, empty and zero vectors, and vectors with null or non-finite components, link with
-    nothing.  Equal vectors link.  An empty table gives an empty result.
+    nothing.  Vectors of different lengths don't link with each other.  Equal vectors link.  An empty table gives an empty result.
     """
     spark = embeddings.sparkSession
     embeddings = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -96,7 +100,8 @@ def embedding_links(embeddings: DataFrame, least_cosine: float = 0.9, pivots: in
     if chosen.empty:
         return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
     radius = float(np.arccos(least_cosine)) + 1e-6
-    near = stored(points.mapInPandas(_distances(_unit(chosen["vector"])), "vec_id long, vector binary, copies long, cell int, angles array<double>"))
+    width = points.agg(F.max(F.length("vector"))).first()[0] // 8
+    near = stored(points.mapInPandas(_distances(_unit(chosen["vector"], width)), "vec_id long, vector binary, copies long, cell int, angles array<double>"))
     cells = near.groupBy("cell").agg(F.count(F.lit(1)).alias("size"), F.max(F.get("angles", F.col("cell"))).alias("reach")).collect()
     total = near.count()
     plan = spark.createDataFrame(
@@ -112,7 +117,7 @@ def embedding_links(embeddings: DataFrame, least_cosine: float = 0.9, pivots: in
     reached = near.join(
         F.broadcast(plan), (angle <= F.get("angles", F.col("cell")) + 2 * radius) & (angle <= F.col("reach") + radius)
     ).select("to", F.explode(F.sequence(F.lit(0), F.col("own_blocks") - 1)).alias("a"), block("other_blocks").alias("b"), *kept, F.lit(False).alias("own"))
-    found = stored(home.union(reached).groupBy("to", "a", "b").applyInPandas(_links(least_cosine), "vec_id long, links long, root long"))
+    found = stored(home.union(reached).groupBy("to", "a", "b").applyInPandas(_links(least_cosine, width), "vec_id long, links long, root long"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     classes = connected_components(found.select("vec_id", "root"))
     result = stored(

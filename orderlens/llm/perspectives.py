@@ -24,9 +24,10 @@ def perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> DataFrame
     the end exclusive, of what the speaker says.  Messages of one turn are ordered by role
     and text; those without a turn come last, in a part of their own.  A null role is the
     speaker `unknown`; a null text is an empty message.  Repeated rows are repeated messages.
-    Marks inside a text are broken up by a blank, so no message can pose as another.
+    Marks inside a text or a role are broken up by a blank, so no message can pose as another.
     """
-    role = F.lower(F.trim(F.coalesce("role", F.lit("unknown"))))
+    named = F.lower(F.trim(F.coalesce("role", F.lit("unknown"))))
+    role = F.regexp_replace(F.regexp_replace(named, r"<\|", "< |"), r"\|>", "| >")
     said = messages.select(
         "conv_id", "turn", F.when(role == "", "unknown").otherwise(role).alias("role"),
         F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|", "< |").alias("said"),
