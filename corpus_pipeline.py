@@ -5,8 +5,9 @@ documents that its predecessor kept and of the folder with the side tables (labe
 benchmark).  `run` applies them in turn and writes what each one keeps, so a stage can
 be run again from its predecessor's files.
 
-Documents are told apart by doc_id.  The stages that remove documents keep those without an id; rows that
-share one are kept or removed together.  Null and empty texts are judged as texts without words.
+Toxicity is judged row by row.  The next two stages tell documents apart by doc_id: they keep those without
+an id, and keep or remove together the rows that share one.  Null and empty texts are judged as texts
+without words.
 """
 
 from __future__ import annotations
@@ -21,13 +22,12 @@ from orderlens.llm.contamination import contamination
 from orderlens.llm.personal_data import sanitise
 from orderlens.llm.shingle_join import shingle_components
 from orderlens.llm.storage import stored, without_keys
-from orderlens.llm.toxicity import toxicity_scores
+from orderlens.llm.toxicity import without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier, learned from the labelled ones, lets pass."""
-    scores = toxicity_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return without_keys(docs, "doc_id", stored(scores.filter("predicted = 1").select("doc_id")))
+    return without_toxic(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

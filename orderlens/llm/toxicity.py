@@ -21,19 +21,51 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.storage import small_batches
 
-#: Identity terms by kind; a term is swapped for the others of its kind.
+#: Identity terms by kind, in English, French, German and Spanish; a term is swapped for the others of its kind.
 IDENTITY_TERMS = (
     ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist"),
+    ("christians", "muslims", "jews", "hindus", "buddhists", "atheists"),
     ("woman", "man", "transgender"),
     ("women", "men"),
     ("gay", "lesbian", "bisexual", "straight"),
+    ("gays", "lesbians", "bisexuals"),
     ("black", "white", "asian", "latino", "indigenous"),
+    ("blacks", "whites", "asians", "latinos"),
     ("immigrant", "refugee", "foreigner", "citizen"),
+    ("immigrants", "refugees", "foreigners", "citizens"),
     ("disabled", "blind", "deaf"),
+    ("chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("femme", "homme"),
+    ("femmes", "hommes"),
+    ("homosexuel", "lesbienne", "bisexuel"),
+    ("noirs", "blancs", "asiatiques", "arabes"),
+    ("immigré", "réfugié", "étranger", "citoyen"),
+    ("immigrés", "réfugiés", "étrangers", "citoyens"),
+    ("handicapés", "aveugles", "sourds"),
+    ("christ", "muslim", "jude", "hindu", "buddhist", "atheist"),
+    ("christen", "muslime", "juden", "hindus", "buddhisten", "atheisten"),
+    ("frau", "mann"),
+    ("frauen", "männer"),
+    ("schwule", "lesben", "bisexuelle"),
+    ("schwarze", "weiße", "asiaten", "araber"),
+    ("einwanderer", "flüchtling", "ausländer", "bürger"),
+    ("migranten", "flüchtlinge", "ausländer", "bürger"),
+    ("behinderte", "blinde", "gehörlose"),
+    ("cristiano", "musulmán", "judío", "hindú", "budista", "ateo"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"),
+    ("mujer", "hombre"),
+    ("mujeres", "hombres"),
+    ("homosexual", "lesbiana", "bisexual"),
+    ("negros", "blancos", "asiáticos", "indígenas"),
+    ("inmigrante", "refugiado", "extranjero", "ciudadano"),
+    ("inmigrantes", "refugiados", "extranjeros", "ciudadanos"),
+    ("discapacitados", "ciegos", "sordos"),
 )
 
 MAX_TRAINING_ROWS = 20_000  # labelled texts that a model learns from, at most
 SPACE = 1 << 20  # feature hashes
+THRESHOLD = 0.3  # score from which a text counts as toxic
 KEPT = 4096  # features of a model: those that tell the classes apart best
 LEAST_TEXTS = 3  # texts that a feature must occur in to be kept
 BEGINNINGS = (4, 5)  # lengths of word beginnings that are features too
@@ -199,7 +231,7 @@ def held_out(doc_id: str | Column) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def toxicity_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+def toxicity_scores(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Score every document for toxicity by a model that never saw the held-out quarter.
 
     Returns one row per document row: doc_id, held_out, score (0 to 1, higher: more
@@ -212,6 +244,15 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, threshold: float =
     )
 
 
+def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of `documents` whose text scores below `threshold`, by the same model.
+
+    Every row is judged by its own text, also those that lack a doc_id or share one.
+    """
+    model = fit_toxicity(documents, labels.filter(~held_out("doc_id")))
+    return documents.filter(model.score(F.col("text")) < threshold)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document of the corpus, learned from its labelled part."""
     return toxicity_scores(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
