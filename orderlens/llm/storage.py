@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from orderlens.session import checkpoint_dir
 
 BATCH_ROWS, BATCH_BYTES = 1000, 1 << 22
+READ_ROWS = 512  # texts that a task decodes from Parquet at a time
 ROW_GROUP_BYTES = 1 << 25  # each task that writes texts holds a row group in memory
 FILTER_SLOTS = 1 << 17  # 64 bits each: one megabyte of bits, whatever the input
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Let the session hand texts to Python in small batches, and write them in small row groups.
+    """Let the session read texts and hand them to Python in small batches, and write them in small row groups.
 
     Texts may be long; Spark's own limits allow tens of megabytes a batch, of which a task
     holds several copies.  Smaller limits that are set already stay, and so does any size of
@@ -25,6 +26,8 @@ def small_batches(spark: SparkSession) -> None:
     if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{BATCH_BYTES}b")
+    if int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) > READ_ROWS:
+        spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(READ_ROWS))
     if not spark.conf.get("parquet.block.size", None):
         spark.conf.set("parquet.block.size", str(ROW_GROUP_BYTES))
 
