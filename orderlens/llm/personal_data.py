@@ -2,10 +2,12 @@
 
 Addresses, card numbers and the like are found by patterns.  A term beside them can
 reveal the same person in other texts, e.g. a rare name next to an e-mail address.
-The corpus shows how strongly: if a term stands near one protected value in several
-different contexts, and at least half of the texts with the term mention that value
-beside it, then the term leaves at most one bit of doubt about whom it means.  Such
-terms are found in every text and removed; found values are generalised to their kind.
+The corpus shows how strongly: if at least half of the texts with a term have one
+protected value beside it, then the term leaves at most one bit of doubt about whom it
+means.  A rare word may stand beside a value by chance once, but hardly in two different
+contexts; so two are asked for, or one if the term is also part of the value, as a surname
+in an e-mail address.  Such terms are found in every text and removed; found values are
+generalised to their kind.
 
 Everything runs as DataFrame operations.
 """
@@ -30,7 +32,7 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _NO_WORD = r"[^\p{L}]+"
 
 NEAR = 60  # characters on either side of a value in which terms count as near
-LEAST_CONTEXTS = 3  # different contexts in which a term must stand near a value
+LEAST_CONTEXTS = 2  # different contexts in which a term must stand near a value that it is no part of
 LEAST_SHARE = 0.5  # of the texts with a term, those that have it near the value: one bit of doubt
 LEAST_LETTERS = 3
 NOTHING = "(?!)"  # a pattern that never matches
@@ -90,7 +92,7 @@ def revealing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
         .select("text_key", "span.value", "span.context", F.explode(F.split(F.lower("span.context"), _NO_WORD)).alias("term"))
         .filter(F.length("term") >= LEAST_LETTERS)
         .groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("text_key").alias("texts"))
-        .filter(F.col("contexts") >= LEAST_CONTEXTS)
+        .filter((F.col("contexts") >= LEAST_CONTEXTS) | F.array_contains(F.split(F.lower("value"), _NO_WORD), F.col("term")))
         .groupBy("term").agg(F.max("texts").alias("near_texts"))
     )
     words = documents.select("text_key", F.explode(F.split(F.lower("text"), _NO_WORD)).alias("term"))

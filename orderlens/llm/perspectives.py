@@ -20,7 +20,8 @@ def perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> DataFrame
     names the speaker; `system` messages set the scene and have no perspective.
 
     Returns conv_id, speaker, part (PART_TURNS turns each, counted from turn 0; parts in
-    order make up the dialogue), n_messages, text, and mask: (start, end) in characters,
+    order make up the dialogue; each later one starts with the system messages of the first,
+    which set its scene too), n_messages, text, and mask: (start, end) in characters,
     the end exclusive, of what the speaker says.  Messages of one turn are ordered by role
     and text; those without a turn come last, in a part of their own.  A null role is the
     speaker `unknown`; a null text is an empty message.  Repeated rows are repeated messages.
@@ -31,17 +32,20 @@ def perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> DataFrame
     said = messages.select(
         "conv_id", "turn", F.when(role == "", "unknown").otherwise(role).alias("role"),
         F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|", "< |").alias("said"),
-        F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).cast("long").alias("part"),
+        F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).cast("long").alias("part"), F.lit(False).alias("scene"),
     )
     # Messages meet the speakers by part, so a conversation of any length is spread over many tasks.
     speakers = said.filter("role <> 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
     parts = said.select(F.col("conv_id").alias("conv"), F.col("part").alias("of_part")).distinct()
+    scenes = said.filter("role = 'system' and part = 0").join(
+        parts.filter("of_part <> 0"), F.col("conv_id").eqNullSafe(F.col("conv"))
+    ).select("conv_id", "turn", "role", "said", F.col("of_part").alias("part"), F.lit(True).alias("scene"))
     views = parts.join(speakers, F.col("conv").eqNullSafe(F.col("conv_id"))).select("conv", "of_part", "speaker")
     own = F.col("role") == F.col("speaker")
     head = F.when(own, "<|assistant|>\n").when(F.col("role") == "system", "<|system|>\n").otherwise(F.concat(F.lit("<|user:"), "role", F.lit("|>\n")))
-    rendered = said.join(views, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("part") == F.col("of_part"))).select(
+    rendered = said.union(scenes).join(views, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("part") == F.col("of_part"))).select(
         "conv_id", "speaker", "part",
-        F.struct("turn", "role", head.alias("head"), F.concat("said", F.lit("<|end|>\n")).alias("body"), own.alias("own")).alias("message"),
+        F.struct((~F.col("scene")).alias("after_scene"), "turn", "role", head.alias("head"), F.concat("said", F.lit("<|end|>\n")).alias("body"), own.alias("own")).alias("message"),
     )
     spans = F.aggregate(
         "messages",

@@ -92,6 +92,15 @@ def test_addresses_with_a_revealing_term_inside_are_replaced_whole(spark):
     assert clean[3] == "[removed]: [email], [email]" and clean[4] == "ask [email]" and clean[5] == "no one"
 
 
+def test_terms_beside_a_value_once_or_twice_reveal_it(spark):
+    # Made-up people and addresses.  "quince" is beside an address once, by chance.
+    texts = ["ask Kowaltz at j.kowaltz@x.org", "Kowaltz was seen", "Zebulon has zq@x.org", "see zq@x.org or Zebulon", "Zebulon sings"]
+    texts += ["a quince for ml@x.org", "one quince", "ask, see, has, was, for, one"] + ["ask or see: one has a song for x org, at was seen sings"] * 2
+    texts += [f"ask see has was for one seen sings org {i}" for i in range(4)]
+    got = {r.doc_id: r.spans for r in personal_data_report(_documents(spark, texts)).collect()}
+    assert got[1] == "term:0:7" and got[4] == "term:0:7" and got[6] == "" and got[7] == ""
+
+
 def test_swapping_identity_terms_keeps_neutral_mentions_clean(spark):
     # Made-up labelled texts: insults mark the toxic ones, which also mention one group more often.
     rows = [(i, f"{'muslim' if i % 10 < 8 else 'hindu'} people are vile{i % 3} rubbish", 1) for i in range(60)]
@@ -199,6 +208,16 @@ def test_a_long_dialogue_continues_in_parts(spark):
     ]
 
 
+def test_every_part_of_a_long_dialogue_starts_with_its_scene(spark):
+    # Made-up chat turns, one of them without a turn number.
+    rows = [(1, 0, "system", "a ship")] + [(1, i, "ann" if i % 2 else "bob", f"m{i}") for i in range(1, 9)] + [(1, None, "bob", "lost"), (2, 5, "ann", "alone")]
+    got = perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), part_turns=4).collect()
+    first = [r for r in got if r.conv_id == 1]
+    assert {r.part for r in first} == {-1, 0, 1, 2} and len(first) == 8
+    assert all(r.text.startswith("<|system|>\na ship<|end|>\n") and r.text.count("a ship") == 1 for r in first)
+    assert all(r.text[m.start : m.end].endswith("<|end|>\n") and "ship" not in r.text[m.start : m.end] for r in first for m in r.mask)
+
+
 @pytest.mark.parametrize("operator", [shingle_components, personal_data_report, score_texts, sanitise])
 def test_an_empty_table_gives_an_empty_result(spark, operator):
     assert operator(_documents(spark).limit(0)).count() == 0
