@@ -96,7 +96,13 @@ def revealing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
         .groupBy("term").agg(F.max("texts").alias("near_texts"))
     )
     words = documents.select("text_key", F.explode(F.split(F.lower("text"), _NO_WORD)).alias("term"))
-    occurrences = stored(with_keys(words, "term", near, "term").join(near, "term").select("term", "text_key", "near_texts").distinct())
+    # Most terms near values are common words.  64 marks by text count too few texts, never too many,
+    # so they rule out common words before any occurrence is moved.
+    marks = with_keys(words, "term", near, "term").groupBy("term").agg(
+        F.expr("bit_or(shiftleft(1L, cast(text_key & 63 as int)))").alias("marks")
+    )
+    rare = stored(near.join(marks, "term").filter(F.col("near_texts") >= LEAST_SHARE * F.bit_count("marks")).drop("marks"))
+    occurrences = stored(with_keys(words, "term", rare, "term").join(rare, "term").select("term", "text_key", "near_texts").distinct())
     revealing = (
         occurrences.groupBy("term", "near_texts").agg(F.count(F.lit(1)).alias("all_texts"))
         .filter(F.col("near_texts") >= LEAST_SHARE * F.col("all_texts")).select("term")
