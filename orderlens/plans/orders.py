@@ -77,9 +77,15 @@ def order_versions(lines: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def order_fields(lines: DataFrame, fields: list[str]) -> DataFrame:
-    """The order's value of some fields only: order_name and the raw texts."""
-    current = order_versions(lines, fields).groupBy("name").agg(F.max_by(F.struct(*fields), F.col("source_file")).alias("cur"))
-    return current.select(F.col("name").alias("order_name"), *[F.col(f"cur.{f}").alias(f) for f in fields])
+    """The order's value of some fields only: order_name and the raw texts.
+
+    These are the values of `order_versions` in the latest file, found in one shuffle.
+    """
+    def latest(field: str):
+        present = F.col(field).isNotNull() & F.col("line_uid").isNotNull() & F.col("source_file").isNotNull()
+        return F.max_by(F.when(present, F.col(field)), F.struct("source_file", present, -F.col("line_uid"))).alias(field)
+
+    return lines.groupBy(F.col("name").alias("order_name")).agg(*[latest(f) for f in fields])
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
