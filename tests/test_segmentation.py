@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from orderlens import queries as Q
+from orderlens.operators import clustering
 from orderlens.operators.clustering import assign_expr, fit_sweep, prepare_points
 from orderlens.operators.silhouette import _distinct, _keys, _typed, mean_silhouette, mean_silhouettes, point_silhouettes
 from orderlens.plans.segmentation import (
@@ -152,3 +153,16 @@ def test_customer_segments_lie_nearest_their_centre(spark, small_dir):
     prof = seg.segment_profile().collect()
     assert sum(r["size"] for r in prof) == segs.count()
     assert math.isclose(sum(r["revenue_share"] for r in prof), 1.0, rel_tol=1e-9)
+
+
+def test_passes_over_few_points_start_few_tasks(spark, monkeypatch):
+    points = prepare_points(spark.range(20).selectExpr("id", "double(id) a", "double(id % 3) b"), ["a", "b"], "id", num_partitions=8)
+    tasks, lloyd_pass = [], clustering._lloyd_pass
+
+    def noted(points, *others):
+        tasks.append(points.rdd.getNumPartitions())
+        return lloyd_pass(points, *others)
+
+    monkeypatch.setattr(clustering, "_lloyd_pass", noted)
+    fit = fit_sweep(points, 2, [2], restarts=2)[2]
+    assert set(tasks) == {1} and len(fit.centers) == 2
