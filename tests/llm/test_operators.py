@@ -7,9 +7,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from orderlens.llm.byte_bpe import PATTERN, RANKS, read_ranks, token_digests
+from orderlens.llm.byte_bpe import PATTERN, RANKS, encode, read_ranks, text_blocks, token_digests
 from orderlens.llm.contamination import contamination
 from orderlens.llm.embedding_join import embedding_links
 from orderlens.llm.language_model import score_texts
@@ -73,6 +74,32 @@ def test_ids_are_those_of_the_tokenizer_and_decode_to_the_text(spark):
         assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_executors_need_no_rank_file(spark, scratch_dir):
+    pytest.importorskip("tiktoken")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    own = os.path.join(scratch_dir, "own.tiktoken")
+    with open(ranks, "rb") as old, open(own, "wb") as new:
+        new.write(old.read())
+    digests = token_digests(_documents(spark, TEXTS), own)
+    os.truncate(own, 0)  # tasks that read the file would find no ranks
+    assert sorted(digests.collect()) == sorted(token_digests(_documents(spark, TEXTS), ranks).collect())
+
+
+def test_ids_are_the_same_without_an_exchange_of_words(spark):
+    pytest.importorskip("tiktoken")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    alone, together = (sorted(encode(_documents(spark, TEXTS), ranks, exchange=x).collect()) for x in (False, True))
+    assert alone == together and any(r.ids for r in alone)
+
+
+def test_blocks_of_text_do_not_depend_on_the_batches():
+    texts = pd.DataFrame({"text": ["a" * 7, None, "b" * 25, "", "c", "d" * 9, "e"]})
+    blocks = lambda *cuts: [
+        (block, x) for block, rows in text_blocks((texts.iloc[a:b] for a, b in zip((0, *cuts), (*cuts, 7), strict=True)), 10) for x in rows.index
+    ]
+    assert blocks() == blocks(1, 3) == blocks(2, 2, 6) == [(0, 0), (0, 1), (0, 2), (3, 3), (3, 4), (3, 5), (4, 6)]
+
+
 def test_personal_data_and_revealing_terms(spark):
     # Made-up people and numbers.
     texts = [f"{a} Zebulon writes {b} to zq@x.org" for a, b in (("one", "letters"), ("two", "books"), ("red", "songs"))]
