@@ -82,6 +82,22 @@ def find_values(documents: DataFrame) -> DataFrame:
     return documents
 
 
+def without_common_terms(near: DataFrame, words: DataFrame) -> DataFrame:
+    """The rows of `near` (term, near_texts) but for terms in far more texts, by `words` (text_key, term).
+
+    Most terms near values are common words; this rules them out before any occurrence is
+    moved.  64 marks by text count too few texts, never too many, and decide terms near values
+    in up to 32 texts.  Beyond that an estimate decides, with an error of about a tenth; only
+    one of twice the true number could rule out a term that reveals a value.
+    """
+    texts = with_keys(words, "term", near, "term").groupBy("term").agg(
+        F.expr("bit_or(shiftleft(1L, cast(text_key & 63 as int)))").alias("marks"),
+        F.approx_count_distinct("text_key", 0.1).alias("estimate"),
+    )
+    fewest = F.greatest(F.bit_count("marks"), F.col("estimate") / 2)
+    return near.join(texts, "term").filter(F.col("near_texts") >= LEAST_SHARE * fewest).select(*near.columns)
+
+
 def revealing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
     """Terms that give a protected value away, by the texts they occur in: text_key, terms.
 
@@ -96,12 +112,7 @@ def revealing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
         .groupBy("term").agg(F.max("texts").alias("near_texts"))
     )
     words = documents.select("text_key", F.explode(F.split(F.lower("text"), _NO_WORD)).alias("term"))
-    # Most terms near values are common words.  64 marks by text count too few texts, never too many,
-    # so they rule out common words before any occurrence is moved.
-    marks = with_keys(words, "term", near, "term").groupBy("term").agg(
-        F.expr("bit_or(shiftleft(1L, cast(text_key & 63 as int)))").alias("marks")
-    )
-    rare = stored(near.join(marks, "term").filter(F.col("near_texts") >= LEAST_SHARE * F.bit_count("marks")).drop("marks"))
+    rare = stored(without_common_terms(near, words))
     occurrences = stored(with_keys(words, "term", rare, "term").join(rare, "term").select("term", "text_key", "near_texts").distinct())
     revealing = (
         occurrences.groupBy("term", "near_texts").agg(F.count(F.lit(1)).alias("all_texts"))

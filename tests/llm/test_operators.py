@@ -14,7 +14,7 @@ from orderlens.llm.byte_bpe import PATTERN, RANKS, encode, read_ranks, text_bloc
 from orderlens.llm.contamination import contamination
 from orderlens.llm.embedding_join import embedding_links
 from orderlens.llm.language_model import score_texts
-from orderlens.llm.personal_data import personal_data_report, sanitise
+from orderlens.llm.personal_data import personal_data_report, sanitise, without_common_terms
 from orderlens.llm.perspectives import perspectives
 from orderlens.llm.shared_files import new_folder
 from orderlens.llm.shingle_join import shingle_components
@@ -128,6 +128,14 @@ def test_terms_beside_a_value_once_or_twice_reveal_it(spark):
     assert got[1] == "term:0:7" and got[4] == "term:0:7" and got[6] == "" and got[7] == ""
 
 
+def test_common_terms_are_ruled_out_however_often_they_are_near_a_value(spark):
+    near = spark.createDataFrame([("often", 200), ("half", 500), ("rare", 1)], "term string, near_texts long")
+    words = spark.range(2000).selectExpr(
+        "xxhash64(id) as text_key", "explode(array('often', if(id < 1000, 'half', 'other'), if(id < 2, 'rare', 'other'))) as term"
+    )
+    assert sorted(r.term for r in without_common_terms(near, words).collect()) == ["half", "rare"]
+
+
 def test_swapping_identity_terms_keeps_neutral_mentions_clean(spark):
     # Made-up labelled texts: insults mark the toxic ones, which also mention one group more often.
     rows = [(i, f"{'muslim' if i % 10 < 8 else 'hindu'} people are vile{i % 3} rubbish", 1) for i in range(60)]
