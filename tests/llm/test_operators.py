@@ -74,6 +74,13 @@ def test_ids_are_those_of_the_tokenizer_and_decode_to_the_text(spark):
         assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_long_texts_without_a_new_word_are_encoded(spark):
+    pytest.importorskip("tiktoken")
+    text = "over and over again " * 10_000
+    same = token_digests(_documents(spark, [text] * 3).coalesce(1), os.path.join(os.environ["TOKENIZER_DIR"], RANKS)).collect()
+    assert len(same) == 3 and len({r[1:] for r in same}) == 1 and same[0].decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
 def test_executors_need_no_rank_file(spark, scratch_dir):
     pytest.importorskip("tiktoken")
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
