@@ -6,12 +6,13 @@ forest.  Both are cross-validated on the stratified folds of the training
 part, refitted on the whole training part and scored on the held-out part;
 out-of-fold probabilities over the whole table are written for analysts.
 
-Fitting is Spark ML (`LogisticRegression`, `RandomForestClassifier`) on an
-assembled feature vector, so it is distributed over the customers.  What
-reaches the driver is bounded by the model, not the data: per-class counts
-(two rows), numeric means and deviations (three), the category levels
-(regions and seasons), coefficients and importances (one value per
-encoded feature).
+The logistic model is fitted by Spark ML on an assembled feature vector, so it
+is distributed over the customers.  The forest (`operators.forest`) counts the
+customers of each combination of binned features and grows its trees side by
+side from these counts.  What else reaches the driver is small: per-class
+counts (two rows), numeric means and deviations (three), the category levels
+(regions and seasons), coefficients and importances (one value per encoded
+feature).
 
 Encoding, fitted on the rows a model is trained on:
 * `first_order_value`, `n_distinct_products`, `basket_size` standardised
@@ -34,14 +35,15 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.pseudonym import customer_hash
 from orderlens.operators import evaluation
+from orderlens.operators.forest import fit_forest
 from orderlens.plans.features import (
     BINARY,
     CATEGORICAL,
@@ -61,8 +63,7 @@ LR_C = 1.0
 LR_MAX_ITER = 1000
 RF_TREES = 400
 RF_MIN_LEAF = 5
-RF_MAX_DEPTH = 30  # the most that Spark ML allows; the leaf size stops trees before
-RF_MEMORY_MB = 1024  # for the histograms of the nodes that are split in one pass
+RF_MAX_DEPTH = 30  # the leaf size stops most branches before
 SEED = 42
 LOGREG = "logreg"
 FOREST = "random_forest"
@@ -86,24 +87,22 @@ class Encoder:
     def feature_names(self) -> list[str]:
         return NUMERIC + BINARY + [f"{c}_{v}" for c in CATEGORICAL for v in self.levels[c]]
 
-    def transform(self, df: DataFrame, scale: bool) -> DataFrame:
+    def columns(self, scale: bool) -> list[Column]:
+        """The features in the order of their names."""
         numeric = [
             ((F.col(c).cast("double") - self.means[c]) / self.scales[c]) if scale else F.col(c).cast("double")
             for c in NUMERIC
         ]
-        cols = (
-            [e.alias(f"_f{i}") for i, e in enumerate(numeric)]
-            + [F.col(c).cast("double").alias(f"_f{len(NUMERIC) + i}") for i, c in enumerate(BINARY)]
-        )
         onehot = [
             F.coalesce((F.col(c) == v).cast("double"), F.lit(0.0))
             for c in CATEGORICAL for v in self.levels[c]
         ]
-        start = len(NUMERIC) + len(BINARY)
-        cols += [e.alias(f"_f{start + i}") for i, e in enumerate(onehot)]
-        names = [f"_f{i}" for i in range(len(cols))]
-        wide = df.select("*", *cols)
-        return VectorAssembler(inputCols=names, outputCol="features").transform(wide).drop(*names)
+        return numeric + [F.col(c).cast("double") for c in BINARY] + onehot
+
+    def transform(self, df: DataFrame, scale: bool) -> DataFrame:
+        cols = {f"_f{i}": e for i, e in enumerate(self.columns(scale))}
+        wide = df.select("*", *[e.alias(name) for name, e in cols.items()])
+        return VectorAssembler(inputCols=list(cols), outputCol="features").transform(wide).drop(*cols)
 
 
 def with_balanced_weights(rows: DataFrame) -> tuple[DataFrame, float]:
@@ -117,28 +116,25 @@ def with_balanced_weights(rows: DataFrame) -> tuple[DataFrame, float]:
 
 
 def fit(kind: str, fit_rows: DataFrame):
-    """(encoder, fitted Spark ML model) of one kind on `fit_rows`."""
+    """(encoder, fitted model) of one kind on `fit_rows`."""
     encoder = Encoder(fit_rows)
+    if kind == FOREST:
+        return encoder, fit_forest(fit_rows, encoder.columns(scale=False), LABEL, RF_TREES, RF_MIN_LEAF, RF_MAX_DEPTH, SEED)
     weighted, weight_sum = with_balanced_weights(fit_rows)
-    data = encoder.transform(weighted, scale=(kind == LOGREG)).withColumn("label", F.col(LABEL).cast("double"))
-    if kind == LOGREG:
-        est = LogisticRegression(
-            featuresCol="features", labelCol="label", weightCol="w",
-            regParam=1.0 / (LR_C * weight_sum), elasticNetParam=0.0,
-            standardization=False, maxIter=LR_MAX_ITER, tol=1e-6,
-        )
-    else:
-        est = RandomForestClassifier(
-            featuresCol="features", labelCol="label", weightCol="w",
-            numTrees=RF_TREES, minInstancesPerNode=RF_MIN_LEAF, featureSubsetStrategy="sqrt",
-            maxDepth=RF_MAX_DEPTH, maxMemoryInMB=RF_MEMORY_MB, cacheNodeIds=True, seed=SEED,
-        )
+    data = encoder.transform(weighted, scale=True).withColumn("label", F.col(LABEL).cast("double"))
+    est = LogisticRegression(
+        featuresCol="features", labelCol="label", weightCol="w",
+        regParam=1.0 / (LR_C * weight_sum), elasticNetParam=0.0,
+        standardization=False, maxIter=LR_MAX_ITER, tol=1e-6,
+    )
     return encoder, est.fit(data)
 
 
 def score(kind: str, encoder: Encoder, model, rows: DataFrame) -> DataFrame:
     """rows plus `prob`: the model's probability of a repeat purchase."""
-    scored = model.transform(encoder.transform(rows, scale=(kind == LOGREG)))
+    if kind == FOREST:
+        return model.transform(rows, encoder.columns(scale=False), "prob")
+    scored = model.transform(encoder.transform(rows, scale=True))
     return scored.withColumn("prob", vector_to_array(F.col("probability"))[1]).drop(
         "features", "rawPrediction", "probability", "prediction"
     )
@@ -147,8 +143,8 @@ def score(kind: str, encoder: Encoder, model, rows: DataFrame) -> DataFrame:
 def each_fold(work: Callable, spark: SparkSession) -> list:
     """Results of `work` for every fold, in order.
 
-    The folds are fitted side by side: a fit is many short Spark jobs in a row, one for
-    each level of the trees, which leave most of a cluster idle.
+    The folds are fitted side by side: a fit is many short Spark jobs in a row, which
+    leave most of a cluster idle.
     """
     with ThreadPoolExecutor(N_FOLDS) as pool:
         return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(work), fold) for fold in range(N_FOLDS)]]
