@@ -166,3 +166,11 @@ def test_passes_over_few_points_start_few_tasks(spark, monkeypatch):
     monkeypatch.setattr(clustering, "_lloyd_pass", noted)
     fit = fit_sweep(points, 2, [2], restarts=2)[2]
     assert set(tasks) == {1} and len(fit.centers) == 2
+
+
+def test_silhouette_copies_no_points_to_disk(spark):
+    """Every block meets every other without a shuffle of the points."""
+    df = spark.range(3000).select("id", (F.col("id") % 3).cast("int").alias("cluster"), F.sqrt("id").alias("a"))
+    plan = mean_silhouettes(df, ["cluster"], ["a"], tile_rows=50)._jdf.queryExecution().toString()
+    assert "CartesianProduct" in plan
+    assert "FlatMapGroupsInPandas" not in plan
