@@ -14,7 +14,6 @@ cell, too, and joined to the rows.
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -27,20 +26,13 @@ from pyspark.ml.linalg import DenseVector, Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import checkpoint_dir
+from orderlens.sources.outputs import kept
 
 MAX_BINS = 32
 TREES_PER_TASK = 4
 TREE_SCHEMA = "tree int, feature array<int>, cut array<int>, child array<int>, share array<double>, importance array<double>"
 
 
-def _kept(rows: DataFrame) -> DataFrame:
-    """The table, computed once and read back from the checkpoint folder."""
-    path = f"{checkpoint_dir(rows.sparkSession)}/forest-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _cuts(rows: DataFrame, features: list[Column]) -> list[list[float]]:
     """Per feature the upper bounds of all bins but the last: all values if they are few, else quantiles."""
     steps = [i / MAX_BINS for i in range(1, MAX_BINS)]
@@ -173,7 +165,7 @@ class Forest:
         placed = rows.withColumn("cell", _cell(features, self.cuts))
         cells = np.sort(placed.select("cell").distinct().toPandas()["cell"].to_numpy(np.int64))
         sums = self.trees.mapInPandas(_add_shares(spark.sparkContext.broadcast(cells), sizes), "cell long, total double")
-        scores = _kept(sums.groupBy("cell").agg((F.sum("total") / self.n_trees).alias(score)))
+        scores = kept(sums.groupBy("cell").agg((F.sum("total") / self.n_trees).alias(score)))
         return placed.join(scores, "cell").drop("cell")
 
 
@@ -190,7 +182,7 @@ def fit_forest(rows: DataFrame, features: list[Column], label: str, trees: int,
     weights = np.where(by_class > 0, by_class.sum() / (2.0 * np.maximum(by_class, 1)), 0.0)
     cells = spark.sparkContext.broadcast((counted["cell"].to_numpy(np.int64), counts))
     numbers = spark.range(0, trees, 1, math.ceil(trees / TREES_PER_TASK))
-    grown = _kept(numbers.mapInPandas(_grow_trees(cells, sizes, weights, seed, min_leaf, max_depth), TREE_SCHEMA))
+    grown = kept(numbers.mapInPandas(_grow_trees(cells, sizes, weights, seed, min_leaf, max_depth), TREE_SCHEMA))
     importance = grown.select(F.posexplode("importance").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect()
     total = sum(r["x"] for r in importance) or 1.0
     return Forest(cuts, grown, trees, Vectors.dense([r["x"] / total for r in sorted(importance)]))

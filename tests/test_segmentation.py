@@ -12,6 +12,7 @@ from orderlens import queries as Q
 from orderlens.operators import clustering
 from orderlens.operators.clustering import assign_expr, fit_sweep, prepare_points
 from orderlens.operators.silhouette import _distinct, _keys, _typed, mean_silhouette, mean_silhouettes, point_silhouettes
+from orderlens.plans.rfm import Customers
 from orderlens.plans.segmentation import (
     FREEBIE,
     LAPSED_ONE_TIME,
@@ -174,3 +175,10 @@ def test_silhouette_copies_no_points_to_disk(spark):
     plan = mean_silhouettes(df, ["cluster"], ["a"], tile_rows=50)._jdf.queryExecution().toString()
     assert "CartesianProduct" in plan
     assert "FlatMapGroupsInPandas" not in plan
+
+
+def test_stored_customers_are_the_same_and_leave_the_export_alone(spark):
+    lines = spark.read.parquet(os.path.join(data_root(), "sf0.001", "order_lines.parquet"))
+    stored, plain = Customers(lines, store=True), Customers(lines)
+    assert "order_lines" not in stored.features._jdf.queryExecution().toString()
+    assert sorted(stored.paying.collect()) == sorted(plain.paying.collect())
