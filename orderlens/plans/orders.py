@@ -7,7 +7,8 @@ only, so "the order's value" of a field is its first non-null value by
 `line_uid` among the current lines.
 
 Everything order-grain is computed by one two-level aggregation, never by a
-window or a self-join over lines:
+window or a self-join over lines.  The lines, reduced to what is needed of them,
+are brought together by order in one shuffle; both levels then run in place:
 
 * level 1 groups lines by (order, file): line count, per-row sums, and for
   each order field the value at the smallest `line_uid` where it is not null
@@ -15,9 +16,9 @@ window or a self-join over lines:
 * level 2 groups those rows by order and keeps the latest file's values with
   `max_by(..., source_file)`.
 
-Both levels combine map-side, so an order (or a reseller account) holding a
-large share of all lines never lands whole in a single task, and only
-order-grain rows cross the network.
+Combining lines before the shuffle would not pay: an order has few lines, and
+text values can only be combined after sorting all of a task's lines, which
+spills to disk when files are large.
 """
 
 from __future__ import annotations
@@ -48,12 +49,18 @@ def order_rollup(lines: DataFrame) -> DataFrame:
     """
     qty = parse.parse_int(F.col("lineitem_quantity"))
     name = F.col("lineitem_name")
-    per_file = lines.groupBy("name", "source_file").agg(
+    needed = lines.select(
+        "name", "source_file", "line_uid", *ORDER_FIELDS,
+        products.counted_quantity(name, qty).alias("product_count"),
+        products.sample_quantity(name, F.col("discount_code"), qty).alias("sample_count"),
+        products.is_package_protection(name).alias("package_protection_flag"),
+    )
+    per_file = needed.repartition("name").groupBy("name", "source_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         *[_first_non_null(f) for f in ORDER_FIELDS],
-        F.sum(products.counted_quantity(name, qty)).alias("product_count"),
-        F.sum(products.sample_quantity(name, F.col("discount_code"), qty)).alias("sample_count"),
-        F.bool_or(products.is_package_protection(name)).alias("package_protection_flag"),
+        F.sum("product_count").alias("product_count"),
+        F.sum("sample_count").alias("sample_count"),
+        F.bool_or("package_protection_flag").alias("package_protection_flag"),
         F.sum(parse.parse_money(F.col("discount_amount"))).alias("discount_amount_sum"),
     )
     carried = ["n_lines", *ORDER_FIELDS, "product_count", "sample_count",

@@ -1,6 +1,7 @@
 """Single fields of orders, from rows built here."""
 
-from orderlens.plans.orders import order_fields
+from orderlens.plans.orders import order_fields, order_rollup
+from orderlens.sources.tables import ORDER_LINES_SCHEMA
 
 
 def test_latest_file_gives_the_fields_in_one_shuffle(spark):
@@ -14,3 +15,16 @@ def test_latest_file_gives_the_fields_in_one_shuffle(spark):
     found = order_fields(lines, ["email", "billing_phone"])
     assert {tuple(r) for r in found.collect()} == {("#1", "new@example.com", None), ("#2", None, None), ("#3", None, None), (None, "z@example.com", "4")}
     assert found._jdf.queryExecution().sparkPlan().toString().count("Aggregate") == 2  # before and after the only shuffle
+
+
+def test_lines_are_moved_once_to_become_orders(spark):
+    rows = [
+        {"line_uid": 1, "name": "#1", "source_file": "a.csv", "email": "old@example.com", "lineitem_quantity": "9"},
+        {"line_uid": 3, "name": "#1", "source_file": "b.csv", "email": "late@example.com", "lineitem_quantity": "1", "lineitem_name": "Mug"},
+        {"line_uid": 2, "name": "#1", "source_file": "b.csv", "lineitem_quantity": "2", "lineitem_name": "Mug", "total": "5.00"},
+    ]
+    lines = spark.createDataFrame([tuple(r.get(c) for c in ORDER_LINES_SCHEMA.names) for r in rows], ORDER_LINES_SCHEMA)
+    found = order_rollup(lines)
+    row = found.first()
+    assert (row["latest_file"], row["n_exports"], row["n_lines"], row["email"], row["total"], row["product_count"]) == ("b.csv", 2, 2, "late@example.com", "5.00", 3)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
