@@ -106,6 +106,18 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return lines.join(latest, on=["name", "source_file"], how="left_semi")
 
 
+def newest_versions(lines: DataFrame, order: str) -> DataFrame:
+    """Lines of each order's latest export file, each `line_uid` once, by one shuffle.
+
+    For the parts of stored tables, which may hold lines that come again.  `order` is the
+    column with the order's name.
+    """
+    together = lines.repartition(order).dropDuplicates([order, "line_uid"])
+    latest = F.max("source_file").over(Window.partitionBy(order))
+    # Lines without a name belong to no order.
+    return together.filter(F.col(order).isNotNull()).withColumn("_latest", latest).filter(F.col("source_file") == F.col("_latest")).drop("_latest")
+
+
 def order_base(lines: DataFrame) -> DataFrame:
     """Typed order-grain record: customer key, dates, money and attributes."""
     r = order_rollup(lines)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.plans.orders import number_typed_lines, typed_lines
+from orderlens.plans.orders import newest_versions, number_typed_lines, typed_lines
 from orderlens.sources.parted import PART, PartedTable, order_part
 from orderlens.sources.tables import SCHEMAS
 
@@ -49,9 +49,8 @@ def merge_batch(batch: DataFrame, table_dir: str) -> None:
     touched = [r[0] for r in new.select(PART).distinct().collect()]
     if not touched:
         return
-    every = table.read(touched).drop("line_pos", "is_first").unionByName(new).dropDuplicates(["line_uid"])
-    latest = every.groupBy("order_name").agg(F.max("source_file").alias("source_file"))
-    current = every.join(latest, ["order_name", "source_file"], "left_semi").drop(PART)
+    every = table.read(touched).drop("line_pos", "is_first").unionByName(new)
+    current = newest_versions(every, "order_name").drop(PART)
     table.replace(number_typed_lines(current).withColumn(PART, order_part(F.col("order_name"))))
 
 

@@ -1,6 +1,6 @@
 """Single fields of orders, from rows built here."""
 
-from orderlens.plans.orders import order_fields, order_rollup
+from orderlens.plans.orders import newest_versions, order_fields, order_rollup
 from orderlens.sources.tables import ORDER_LINES_SCHEMA
 
 
@@ -28,3 +28,13 @@ def test_lines_are_moved_once_to_become_orders(spark):
     row = found.first()
     assert (row["latest_file"], row["n_exports"], row["n_lines"], row["email"], row["total"], row["product_count"]) == ("b.csv", 2, 2, "late@example.com", "5.00", 3)
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_stored_and_new_lines_are_merged_in_one_shuffle(spark):
+    lines = spark.createDataFrame(
+        [("#1", "a.csv", 1), ("#1", "b.csv", 2), ("#1", "b.csv", 2), ("#1", "b.csv", 3), ("#2", "a.csv", 4), (None, "a.csv", 5), ("#3", None, 6)],
+        "name string, source_file string, line_uid long",
+    )
+    found = newest_versions(lines, "name")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(r["line_uid"] for r in found.collect()) == [2, 3, 4]
