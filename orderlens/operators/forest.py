@@ -73,21 +73,31 @@ def grow(bins: np.ndarray, counts: np.ndarray, sizes: np.ndarray, weights: np.nd
     and takes the split with the greatest loss of weighted Gini impurity.
     """
     drawn = rng.poisson(counts)
-    some = drawn.any(axis=1)
-    bins, drawn, node = bins[some], drawn[some].astype(float), np.zeros(int(some.sum()), np.int64)
+    cell = np.flatnonzero(drawn.any(axis=1))
+    drawn, node, flat = drawn[cell].T.astype(float), np.zeros(len(cell), np.int64), bins.ravel()
     tried, importance, levels, first, n = math.ceil(math.sqrt(len(sizes))), np.zeros(len(sizes)), [], 0, 1
     for depth in range(max_depth + 1):
-        total = np.stack([np.bincount(node, drawn[:, c], n) for c in (0, 1)])
+        total = np.stack([np.bincount(node, d, n) for d in drawn])
         mass = np.maximum(weights @ total, 1e-300)
         feature, cut, child = np.zeros((3, n), np.int64)
         levels.append((feature, cut, child, weights[1] * total[1] / mass))
-        if depth == max_depth or not len(node):
+        # Nodes with one class, or too small for two leaves, are leaves: their cells needn't be counted again.
+        open_ = (total.min(axis=0) > 0) & (total.sum(axis=0) >= 2 * min_leaf)
+        some, chance = np.flatnonzero(open_), rng.random((n, len(sizes)))
+        if depth == max_depth or not len(some):
             break
-        picked = np.argpartition(rng.random((n, len(sizes))), tried - 1, axis=1)[:, :tried]
+        stay = np.flatnonzero(open_[node])
+        cell, drawn, node = cell[stay], drawn[:, stay], (np.cumsum(open_) - 1)[node[stay]]
+        total, mass, n = total[:, some], mass[some], len(some)
+        picked = np.argpartition(chance[some], tried - 1, axis=1)[:, :tried]
         width = sizes[picked].ravel()
         start = np.cumsum(width) - width
-        at = (start.reshape(n, tried)[node] + np.take_along_axis(bins, picked[node], axis=1)).ravel()
-        below = np.stack([np.bincount(at, np.repeat(drawn[:, c], tried), int(width.sum())).cumsum() for c in (0, 1)])
+        below = np.zeros((2, int(width.sum())))
+        for i in range(tried):
+            at = start[i::tried][node] + flat[cell * len(sizes) + picked[:, i][node]]
+            for part, d in zip(below, drawn, strict=True):
+                part += np.bincount(at, d, len(part))
+        below = below.cumsum(axis=1)
         before = np.where(start > 0, below[:, start - 1], 0)
         below -= np.repeat(before, width, axis=1)
         slots = width.reshape(n, tried).sum(axis=1)
@@ -105,13 +115,13 @@ def grow(bins: np.ndarray, counts: np.ndarray, sizes: np.ndarray, weights: np.nd
         slot = np.searchsorted(start, hits, "right") - 1
         won = best - purity(total)
         split = won > 1e-9 * mass
-        feature[:], cut[:] = picked.ravel()[slot], hits - start[slot]
-        np.add.at(importance, feature[split], won[split])
-        first += n
-        child[split] = first + 2 * np.arange(split.sum())
-        stay = split[node]
-        bins, drawn, node = bins[stay], drawn[stay], node[stay]
-        right = bins[np.arange(len(node)), feature[node]] > cut[node]
+        feature[some], cut[some] = picked.ravel()[slot], hits - start[slot]
+        np.add.at(importance, feature[some[split]], won[split])
+        first += len(open_)
+        child[some[split]] = first + 2 * np.arange(split.sum())
+        stay = np.flatnonzero(split[node])
+        cell, drawn, node = cell[stay], drawn[:, stay], some[node[stay]]
+        right = flat[cell * len(sizes) + feature[node]] > cut[node]
         node, n = child[node] - first + right, 2 * int(split.sum())
         if not n:
             break
