@@ -57,6 +57,7 @@ from orderlens.plans.features import (
     stratified_split,
     whole_table_folds,
 )
+from orderlens.sources.outputs import kept
 
 LABEL = "repeat"
 LR_C = 1.0
@@ -184,6 +185,7 @@ class RepeatClassifier:
         self.test = self.table.filter(F.col("part") == "test")
         self._final: dict[str, tuple] = {}
         self._quality: dict[str, dict] = {}
+        self._test_scores: dict[str, DataFrame] = {}
 
     def final_model(self, kind: str):
         if kind not in self._final:
@@ -191,8 +193,10 @@ class RepeatClassifier:
         return self._final[kind]
 
     def test_scores(self, kind: str) -> DataFrame:
-        encoder, model = self.final_model(kind)
-        return score(kind, encoder, model, self.test)
+        if kind not in self._test_scores:
+            encoder, model = self.final_model(kind)
+            self._test_scores[kind] = kept(score(kind, encoder, model, self.test))
+        return self._test_scores[kind]
 
     def quality(self, kind: str) -> dict:
         """CV mean / population std of AUC and AP over the folds, and test AUC / AP."""
@@ -302,7 +306,7 @@ def run_classifier(lines: DataFrame, rules: DataFrame, out_dir: str) -> DataFram
     from orderlens.functions.families import require_valid_rules
 
     require_valid_rules(rules)
-    clf = RepeatClassifier(Modelling(lines, rules))
+    clf = RepeatClassifier(Modelling(lines, rules, store=True))
     oof = clf.out_of_fold().checkpoint(eager=True)
     outputs = {
         "repeat_oof_predictions": oof,

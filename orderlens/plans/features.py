@@ -23,6 +23,7 @@ from orderlens.operators.numbering import ordinal_within_group
 from orderlens.plans.families import order_basket_features
 from orderlens.plans.orders import order_base
 from orderlens.plans.rfm import base_orders
+from orderlens.sources.outputs import kept
 
 FEATURE_COLUMNS = [
     "email", "first_order_value", "n_distinct_products", "basket_size", "discount_used",
@@ -199,9 +200,12 @@ def class_weights(split: DataFrame, label: str = "repeat") -> DataFrame:
 
 
 class Modelling:
-    """The modelling table and its split for one export and rule set."""
+    """The modelling table and its split for one export and rule set.
 
-    def __init__(self, lines: DataFrame, rules: DataFrame, literal: bool = False):
-        self.orders = order_base(lines)
+    Jobs that read the orders several times let them be stored.
+    """
+
+    def __init__(self, lines: DataFrame, rules: DataFrame, literal: bool = False, store: bool = False):
+        self.orders = kept(order_base(lines)) if store else order_base(lines)
         self.baskets = order_basket_features(lines, rules)
         self.features = first_order_features(self.orders, self.baskets, literal)

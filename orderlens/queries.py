@@ -297,9 +297,9 @@ def rfm_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- modelling table, split and evaluation -----------------------------------
 
-def _modelling(spark: SparkSession, base_dir: str, literal: bool = False) -> features.Modelling:
+def _modelling(spark: SparkSession, base_dir: str, literal: bool = False, store: bool = False) -> features.Modelling:
     i = Inputs(spark, base_dir)
-    return features.Modelling(i.order_lines, i.family_rules, literal)
+    return features.Modelling(i.order_lines, i.family_rules, literal, store)
 
 
 def first_order_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -553,10 +553,10 @@ def segmentation_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- repeat-purchase classifier ---------------------------------------------
 
-def _classifier(spark: SparkSession, base_dir: str):
+def _classifier(spark: SparkSession, base_dir: str, store: bool = False):
     from orderlens.plans.classifier import RepeatClassifier
 
-    return RepeatClassifier(_modelling(spark, base_dir))
+    return RepeatClassifier(_modelling(spark, base_dir, store=store))
 
 
 def repeat_logreg_cv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -595,7 +595,7 @@ def repeat_oof_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 def classifier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     from orderlens.plans.classifier import classifier_summary as summary
 
-    return summary(_classifier(spark, base_dir))
+    return summary(_classifier(spark, base_dir, store=True))
 
 
 def classifier_run(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Repeat-purchase models on a small built modelling table."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
-from orderlens.plans.classifier import FOREST, LOGREG, LR_C, Encoder, each_fold, fit, score
+from orderlens.plans.classifier import FOREST, LOGREG, LR_C, Encoder, RepeatClassifier, each_fold, fit, score
 from orderlens.plans.features import BINARY, CATEGORICAL, N_FOLDS, NUMERIC
 
 REGIONS = ["Midwest", "Northeast", "South", "West"]
@@ -75,3 +77,10 @@ def test_folds_worked_on_side_by_side_come_back_in_order(spark):
     assert each_fold(lambda fold: spark.range(fold + 1).count(), spark) == list(range(1, N_FOLDS + 1))
     with pytest.raises(ZeroDivisionError):
         each_fold(lambda fold: 1 // fold, spark)
+
+
+def test_held_out_customers_are_scored_once_for_all_reports(table):
+    run = RepeatClassifier(SimpleNamespace(features=table))
+    scores = run.test_scores(FOREST)
+    assert run.test_scores(FOREST) is scores
+    assert scores.count() == run.test.count()
