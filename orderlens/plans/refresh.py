@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans import quality, star
-from orderlens.plans.orders import current_lines
+from orderlens.plans.orders import newest_versions
 from orderlens.session import checkpoint_dir
 from orderlens.sources.outputs import output_dir
 from orderlens.sources.parted import ORDERS_PER_PART, PART, PartedTable, order_part
@@ -58,11 +58,9 @@ class StoredWarehouse:
         return [r[0] for r in rows.select(PART).distinct().collect()]
 
     def _apply_lines(self, lines: DataFrame) -> None:
-        new = current_lines(lines).select(*_PRODUCT_LINES).withColumn(PART, order_part(F.col("name"), self.span))
+        new = lines.select(*_PRODUCT_LINES).withColumn(PART, order_part(F.col("name"), self.span))
         old = self.lines.read(self._parts(new))
-        every = old.unionByName(new).dropDuplicates(["line_uid"])
-        latest = every.groupBy("name").agg(F.max("source_file").alias("source_file"))
-        self.lines.replace(every.join(latest, ["name", "source_file"], "left_semi"))
+        self.lines.replace(newest_versions(old.unionByName(new), "name"))
 
     def apply(self, lines: DataFrame, returns: DataFrame) -> DataFrame:
         """Apply the lines of new export files; returns the orders that changed.
