@@ -81,15 +81,12 @@ def grow(bins: np.ndarray, counts: np.ndarray, sizes: np.ndarray, weights: np.nd
         mass = np.maximum(weights @ total, 1e-300)
         feature, cut, child = np.zeros((3, n), np.int64)
         levels.append((feature, cut, child, weights[1] * total[1] / mass))
-        # Nodes with one class, or too small for two leaves, are leaves: their cells needn't be counted again.
-        open_ = (total.min(axis=0) > 0) & (total.sum(axis=0) >= 2 * min_leaf)
-        some, chance = np.flatnonzero(open_), rng.random((n, len(sizes)))
-        if depth == max_depth or not len(some):
+        if depth == max_depth or not len(node):
             break
-        stay = np.flatnonzero(open_[node])
-        cell, drawn, node = cell[stay], drawn[:, stay], (np.cumsum(open_) - 1)[node[stay]]
-        total, mass, n = total[:, some], mass[some], len(some)
-        picked = np.argpartition(chance[some], tried - 1, axis=1)[:, :tried]
+        # Nodes with one class, or too small for two leaves, are leaves: their cells needn't be counted again.
+        stay = np.flatnonzero(((total.min(axis=0) > 0) & (total.sum(axis=0) >= 2 * min_leaf))[node])
+        cell, drawn, node = cell[stay], drawn[:, stay], node[stay]
+        picked = np.argpartition(rng.random((n, len(sizes))), tried - 1, axis=1)[:, :tried]
         width = sizes[picked].ravel()
         start = np.cumsum(width) - width
         below = np.zeros((2, int(width.sum())))
@@ -115,12 +112,12 @@ def grow(bins: np.ndarray, counts: np.ndarray, sizes: np.ndarray, weights: np.nd
         slot = np.searchsorted(start, hits, "right") - 1
         won = best - purity(total)
         split = won > 1e-9 * mass
-        feature[some], cut[some] = picked.ravel()[slot], hits - start[slot]
-        np.add.at(importance, feature[some[split]], won[split])
-        first += len(open_)
-        child[some[split]] = first + 2 * np.arange(split.sum())
+        feature[:], cut[:] = picked.ravel()[slot], hits - start[slot]
+        np.add.at(importance, feature[split], won[split])
+        first += n
+        child[split] = first + 2 * np.arange(split.sum())
         stay = np.flatnonzero(split[node])
-        cell, drawn, node = cell[stay], drawn[:, stay], some[node[stay]]
+        cell, drawn, node = cell[stay], drawn[:, stay], node[stay]
         right = flat[cell * len(sizes) + feature[node]] > cut[node]
         node, n = child[node] - first + right, 2 * int(split.sum())
         if not n:

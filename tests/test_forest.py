@@ -17,12 +17,14 @@ def test_a_tree_separates_cells_and_keeps_the_least_leaf():
     assert len(stump[0]) == 1
 
 
-def test_no_split_is_sought_for_nodes_of_one_class():
+def test_cells_in_nodes_of_one_class_are_not_counted_again(monkeypatch):
+    counted, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *rest: counted.append(len(x)) or count(x, *rest))
     bins = np.array([[a, b] for a in range(8) for b in range(8)], np.uint8)
     counts = np.where((bins[:, 1:] < 3) == [[True, False]], 1000, 0)
-    feature, cut, child, share, _ = grow(bins, counts, np.array([8, 8]), np.ones(2), np.random.default_rng(1), 5, 30)
-    pure = (child == 0) & np.isin(share, [0, 1])
-    assert pure.any() and not feature[pure].any() and not cut[pure].any()
+    grow(bins, counts, np.array([8, 8]), np.ones(2), np.random.default_rng(1), 5, 30)
+    # By class: once for the root, for each of its two features, and once for its two children, which are pure.
+    assert sum(counted) == 2 * 64 * (1 + 2 + 1)
 
 
 def test_cells_hold_the_bins_of_every_feature(spark):
