@@ -54,12 +54,9 @@ class StoredWarehouse:
         customers = star.customer_totals(orders).withColumn("customer_id", F.lit(None).cast("long"))
         self.customers = PartedTable(spark, os.path.join(folder, "customers"), customers.schema)
 
-    def _parts(self, rows: DataFrame) -> list[int]:
-        return [r[0] for r in rows.select(PART).distinct().collect()]
-
     def _apply_lines(self, lines: DataFrame) -> None:
         new = lines.select(*_PRODUCT_LINES).withColumn(PART, order_part(F.col("name"), self.span))
-        old = self.lines.read(self._parts(new))
+        old = self.lines.read_parts_of(new)
         self.lines.replace(newest_versions(old.unionByName(new), "name"))
 
     def apply(self, lines: DataFrame, returns: DataFrame) -> DataFrame:
@@ -96,7 +93,7 @@ class StoredWarehouse:
         gone = emails.join(totals, "email_key", "left_anti").withColumn("num_orders", F.lit(0).cast("long"))
         customers = star.number_customers(others.unionByName(totals)).unionByName(gone, allowMissingColumns=True)
         self.customers.replace(customers.withColumn(PART, F.pmod(F.xxhash64("email_key"), F.lit(CUSTOMER_PARTS)).cast("int")))
-        untouched = self.orders.read(self._parts(after)).join(after.select("order_name"), "order_name", "left_anti")
+        untouched = self.orders.read_parts_of(after).join(after.select("order_name"), "order_name", "left_anti")
         self.orders.replace(untouched.unionByName(after))
         return changes
 

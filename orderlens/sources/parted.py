Incremental ingest: read only needed columns and write each update once

Symptom: export_incremental_ingest reads its lines many times over: every batch is scanned twice with all 81 columns, and every merged row is written, read back and written again.
Evidence: the profiler on 148,019 lines: 1,218,511 rows read, 1,871 CPU seconds a GB; the plan of a batch shows a scan of 81 columns of which 8 are used.
Fix: The stream selects the 8 columns before the batch is made. Stored tables write the new rows once and move files instead of copying rows through Spark; a stopped move is finished by the next use. A first batch isn't scanned for the parts it touches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2336 -> 1892 s, shuffle 7.23 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 1.83 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 9291 -> 7239 s, shuffle 43.25 -> 43.29 GB, spill 14.10 -> 9.75 GB, read 28.49 -> 10.64 GB, longest task 60 -> 55 s, peak JVM execution memory of a task 1342 -> 1007 MB; with hot keys, at 1 GB of input CPU 2164 -> 1670 s, shuffle 7.31 -> 7.32 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 1.83 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -4,10 +4,10 @@ A parted table is a Parquet folder partitioned by an integer column `part`.  An
 reads the parts it touches, works out their new rows and replaces just these parts; the
 files of all others stay.
 
-The new rows are first written whole beside the table and then put in place with Spark's
-dynamic partition overwrite.  An update that was stopped in between is finished by the next
-use of the table, so a part is never lost.  The new rows stay beside the table, marked as
-done; old ones can be deleted at any time while no update runs.
+The new rows are written once, whole, beside the table.  Then the files of the parts that they
+replace move out of the table into the update's folder, and the new files move in.  An update
+that was stopped in between is finished by the next use of the table, so a part is never lost.
+The files moved out stay beside the table; they can be deleted at any time while no update runs.
 """
 
 from __future__ import annotations
@@ -50,11 +50,34 @@ class PartedTable:
         files, target = self._files(path)
         return files.exists(target)
 
+    def _part_files(self, path: str) -> list:
+        """The data files in a folder's parts."""
+        files, top = self._files(path)
+        parts = [s.getPath() for s in files.listStatus(top) if s.getPath().getName().startswith(f"{PART}=")] if files.exists(top) else []
+        return [s.getPath() for part in parts for s in files.listStatus(part)]
+
+    def _move(self, found: list, to: str) -> None:
+        """Move data files to the same parts of another folder."""
+        files, _ = self._files(to)
+        for file in found:
+            _, part = self._files(os.path.join(to, file.getParent().getName()))
+            files.mkdirs(part)
+            if not files.rename(file, self._files(f"{part.toString()}/{file.getName()}")[1]):
+                raise OSError(f"{file.toString()} can't be moved to {part.toString()}")
+
+    def _mark(self, update: str, step: str) -> None:
+        files, mark = self._files(os.path.join(update, step))
+        files.create(mark).close()
+
     def _finish(self, update: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(update)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path)
-        files, done = self._files(os.path.join(update, "_DONE"))
-        files.create(done).close()
+        """Put a written update in place; each step can be repeated after a stop."""
+        new = self._part_files(update)
+        if not self._exists(f"{update}/_CLEARED"):
+            parts = {file.getParent().getName() for file in new}
+            self._move([file for file in self._part_files(self.path) if file.getParent().getName() in parts], f"{update}/_replaced")
+            self._mark(update, "_CLEARED")
+        self._move(new, self.path)
+        self._mark(update, "_DONE")
 
     def recover(self) -> None:
         """Finish an update that was written whole but not put in place."""
@@ -63,21 +86,30 @@ class PartedTable:
             for status in files.listStatus(staged):
                 update = status.getPath().toString()
                 if self._exists(f"{update}/_SUCCESS") and not self._exists(f"{update}/_DONE"):
-                    self._finish(update)
+                    if self._exists(f"{update}/_CLEARED") or self._part_files(update):
+                        self._finish(update)
+                    else:  # rows that aren't in folders of their parts
+                        self.replace(self.spark.read.schema(self.schema).parquet(update))
+                        self._mark(update, "_DONE")
 
     def read(self, parts: list[int] | None = None) -> DataFrame:
         """The table, or some parts of it only, with the column `part`."""
         self.recover()
         if not self._exists(self.path):
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)  # known to be empty when a plan is made
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows if parts is None else rows.filter(F.col(PART).isin(parts))
 
+    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of all parts that `rows` name; looks through `rows` only if anything is stored."""
+        self.recover()
+        return self.read([r[0] for r in rows.select(PART).distinct().collect()] if self._exists(self.path) else None)
+
     def replace(self, rows: DataFrame) -> None:
         """Put `rows`, all rows of the parts that they name, in place of what these parts hold.
 
         A part that no row names stays as it is; it can't be emptied.
         """
         update = os.path.join(self.staged, uuid.uuid4().hex)
-        rows.select(*self.schema.fieldNames()).repartition(PART).write.parquet(update)
+        rows.select(*self.schema.fieldNames()).repartition(PART).write.partitionBy(PART).parquet(update)
         self._finish(update)

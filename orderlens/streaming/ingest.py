@@ -36,6 +36,8 @@ LINES_SCHEMA = T.StructType([
         ("price", T.DecimalType(18, 2)),
     ]
 ])
+# What the table is made from.  A batch can't leave out columns that its stream has read.
+EXPORT_COLUMNS = ["line_uid", "source_file", "name", "lineitem_name", "lineitem_sku", "vendor", "lineitem_quantity", "lineitem_price"]
 
 
 def line_table(spark: SparkSession, table_dir: str) -> PartedTable:
@@ -46,10 +48,7 @@ def merge_batch(batch: DataFrame, table_dir: str) -> None:
     """Bring the table up to date with one micro-batch of export lines (idempotent)."""
     table = line_table(batch.sparkSession, table_dir)
     new = typed_lines(batch).withColumn(PART, order_part(F.col("order_name")))
-    touched = [r[0] for r in new.select(PART).distinct().collect()]
-    if not touched:
-        return
-    every = table.read(touched).drop("line_pos", "is_first").unionByName(new)
+    every = table.read_parts_of(new).drop("line_pos", "is_first").unionByName(new)
     current = newest_versions(every, "order_name").drop(PART)
     table.replace(number_typed_lines(current).withColumn(PART, order_part(F.col("order_name"))))
 
@@ -70,7 +69,7 @@ def start_ingest(
     reader = spark.readStream.schema(SCHEMAS["order_lines"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(landing_dir)
+    lines = reader.parquet(landing_dir).select(*EXPORT_COLUMNS)
     writer = (
         lines.writeStream.foreachBatch(lambda batch, _: merge_batch(batch, table_dir))
         .option("checkpointLocation", checkpoint_location)

@@ -6,6 +6,7 @@ import os
 from compare import normalized
 from orderlens.plans.orders import export_ingest
 from orderlens.sources.tables import EXPORT_TEXT_COLUMNS, SCHEMAS, read_export_csv
+from orderlens.streaming import ingest
 from orderlens.streaming.ingest import ingest_available
 
 
@@ -26,6 +27,15 @@ def test_one_file_in_two_batches_with_a_restart_keeps_all_lines(spark, scratch_d
     assert got.count() == 5
 
 
+def test_a_batch_reads_only_the_columns_that_the_table_is_made_from(spark, scratch_dir, monkeypatch):
+    landing, table, state = (os.path.join(scratch_dir, x) for x in ("landing", "table", "state"))
+    spark.createDataFrame([_line(1, "orders_1.csv", "#1", "cap")], SCHEMAS["order_lines"]).write.parquet(landing)
+    read, merge = [], ingest.merge_batch
+    monkeypatch.setattr(ingest, "merge_batch", lambda batch, to: (read.extend(batch.columns), merge(batch, to)))
+    assert ingest_available(spark, landing, table, state).count() == 1
+    assert len(read) == 8
+
+
 def test_csv_files_with_the_export_header_read_like_the_same_rows(spark, scratch_dir):
     rows = [
         _line(0, "orders_a.csv", "#1", "cap", notes='two lines,\nand "quotes"'), _line(1, "orders_a.csv", "#1", "mug"),

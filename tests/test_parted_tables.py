@@ -1,7 +1,9 @@
 """Parts of stored tables are replaced one by one, and late or replayed export lines merge."""
 
 import os
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import normalized
@@ -27,6 +29,34 @@ def test_only_named_parts_change_and_a_stopped_update_is_finished(spark, scratch
     assert sorted(tuple(r) for r in table.read([1]).collect()) == [(5, "e", 1)]
 
 
+def test_rows_are_written_once_and_those_replaced_stay_beside_the_table(spark, scratch_dir):
+    table = PartedTable(spark, f"{scratch_dir}/t", spark.createDataFrame([], "k int").schema)
+    for k in (1, 2):
+        table.replace(spark.createDataFrame([(k, 0)], "k int, part int"))
+    held, beside = ({f.name for f in Path(top).rglob("part-*.parquet")} for top in (table.path, table.staged))
+    assert len(held) == len(beside) == 1 and not held & beside
+    assert [r.k for r in spark.read.parquet(table.path).collect()] == [2]
+
+
+@pytest.mark.parametrize("step", ["old files move out", "new files move in"])
+def test_an_update_stopped_while_its_files_move_is_finished(spark, scratch_dir, step):
+    class Stopped(PartedTable):
+        def _move(self, found, to):
+            stops = (to == self.path) == (step == "new files move in")
+            super()._move(found[:1] if stops else found, to)
+            if stops:
+                raise KeyboardInterrupt
+
+    schema = spark.createDataFrame([], "k int").schema
+    rows = lambda *r: spark.createDataFrame(r, "k int, part int")
+    PartedTable(spark, f"{scratch_dir}/t", schema).replace(rows((1, 0), (2, 1), (3, 2)))
+    with pytest.raises(KeyboardInterrupt):
+        Stopped(spark, f"{scratch_dir}/t", schema).replace(rows((10, 0), (20, 1)))
+    table = PartedTable(spark, f"{scratch_dir}/t", schema)
+    assert sorted(r.k for r in table.read().collect()) == [3, 10, 20]
+    assert table.read_parts_of(rows((0, 2))).collect() == [(3, 2)]
+
+
 def test_orders_without_a_number_have_parts_of_their_own(spark):
     names = spark.createDataFrame([("#5",), ("#250000",), ("x",), ("#",), ("#12a",)], "name string")
     parts = [r[0] for r in names.select(order_part(F.col("name"))).collect()]
