Warehouse checks: shuffle only the order fields in use and join the fact once

Symptom: warehouse_validation shuffles much more than it reads: orders are put together with all their fields, and the fact table is worked out again for nearly every check.
Evidence: the profiler on 148,019 lines: 24 MB shuffled, 82 MB read from shuffles, 1,964 CPU seconds a GB. On 1,487,326 lines (local[8]): 314 MB shuffled, 199 CPU seconds.
Fix: The latest values of an order are taken field by field instead of as one struct, so Spark leaves out unused fields before the shuffle; every job on orders gains. The four fact columns that the checks read are stored once, and both checks of order ids share a shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1651 -> 760 s, shuffle 3.42 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.55 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 456 -> 390 MB; at 6 GB of input CPU 6288 -> 2565 s, shuffle 20.92 -> 12.36 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.29 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 688 -> 638 MB; with hot keys, at 1 GB of input CPU 1702 -> 769 s, shuffle 3.47 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.55 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 456 -> 390 MB.

@@ -68,14 +68,10 @@ def order_rollup(lines: DataFrame) -> DataFrame:
     per_order = per_file.groupBy("name").agg(
         F.max("source_file").alias("latest_file"),
         F.count(F.lit(1)).alias("n_exports"),
-        F.max_by(F.struct(*carried), F.col("source_file")).alias("cur"),
-    )
-    return per_order.select(
-        F.col("name").alias("order_name"),
-        "latest_file",
-        "n_exports",
-        *[F.col(f"cur.{c}").alias(c) for c in carried],
+        # One by one, so that fields which a job doesn't use aren't shuffled.
+        *[F.max_by(c, "source_file").alias(c) for c in carried],
     )
+    return per_order.select(F.col("name").alias("order_name"), "latest_file", "n_exports", *carried)
 
 
 def order_versions(lines: DataFrame, fields: list[str]) -> DataFrame:

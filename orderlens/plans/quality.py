@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 from orderlens.functions import parse
 
 
+# What the checks read of the fact table.
+CHECKED_COLUMNS = ["order_id", "customer_id", "order_date_key", "order_revenue"]
+
+
 def grain_check(fact: DataFrame) -> DataFrame:
-    agg = fact.agg(F.count(F.lit(1)).alias("total_rows"), F.count_distinct("order_id").alias("distinct_orders"))
+    per_order = row_counts(fact, "order_id")  # the same shuffle as in `duplicate_fact_orders`
+    agg = per_order.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("total_rows"), F.count("order_id").alias("distinct_orders"))
     return agg.select("total_rows", "distinct_orders",
                       (F.col("total_rows") - F.col("distinct_orders")).alias("extra_rows"))
 
@@ -29,9 +34,13 @@ def orders_outside_calendar(fact: DataFrame, dates: DataFrame) -> DataFrame:
     return missing.agg(F.count(F.lit(1)).alias("orders"))
 
 
+def row_counts(df: DataFrame, key: str) -> DataFrame:
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Key values occurring on two or more rows, with their row counts."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") >= 2)
+    return row_counts(df, key).filter(F.col("n_rows") >= 2)
 
 
 def duplicate_customer_keys(customers: DataFrame) -> DataFrame:

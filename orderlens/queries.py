@@ -18,7 +18,7 @@ from orderlens.operators import evaluation
 from orderlens.plans import cohort, extracts, families, features, identities, kpis, orders, quality, reconcile, retention, rfm, segmentation, shareable, star
 from orderlens.plans.refresh import warehouse_refresh as refresh
 from orderlens.sources import reports
-from orderlens.sources.outputs import output_dir, saved, saved_csv
+from orderlens.sources.outputs import kept, output_dir, saved, saved_csv
 from orderlens.sources.tables import Inputs
 
 
@@ -232,6 +232,7 @@ def duplicate_fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def warehouse_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _star(spark, base_dir)
+    s.use(fact_orders=kept(s.fact_orders.select(*quality.CHECKED_COLUMNS)))  # nearly every check reads it
     return quality.warehouse_validation(s.fact_orders, s.dim_customers, s.dim_date, s.lines)
 
 

@@ -38,3 +38,14 @@ def test_stored_and_new_lines_are_merged_in_one_shuffle(spark):
     found = newest_versions(lines, "name")
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted(r["line_uid"] for r in found.collect()) == [2, 3, 4]
+
+
+def test_order_fields_that_a_job_leaves_out_are_not_read(spark, scratch_dir):
+    lines = [(1, "f1", "#1", "a@x.org", "5.00"), (2, "f2", "#1", None, "6.00"), (3, None, "#2", "b@x.org", "7.00")]
+    rows = [tuple({"line_uid": u, "source_file": f, "name": n, "email": e, "total": t}.get(c) for c in ORDER_LINES_SCHEMA.fieldNames()) for u, f, n, e, t in lines]
+    spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(f"{scratch_dir}/lines")
+    found = order_rollup(spark.read.parquet(f"{scratch_dir}/lines")).select("order_name", "email", "total")
+    # The latest file counts also where it has no value; lines without a file give none.
+    assert sorted(map(tuple, found.collect())) == [("#1", None, "6.00"), ("#2", None, None)]
+    scan = found._jdf.queryExecution().sparkPlan().collectLeaves().apply(0)
+    assert scan.output().size() == 5
