Warehouse refresh: look up stored orders once and store lines in one shuffle

Symptom: warehouse_refresh shuffles far more than it reads: the stored orders are joined with the new ones several times, also when nothing is stored yet, and product lines are shuffled twice to be stored.
Evidence: the profiler on 148,019 lines: 62 MB shuffled, 70 MB read from shuffles, 2,235 CPU seconds a GB. On 1,487,326 lines (local[8]): 688 MB shuffled, before the stored tables and the order fields were changed too.
Fix: New orders carry their stored values from one join, so the list of changes needs no other. Stored orders are reduced to the touched customers first. Product lines are dealt out by part before versions are compared, and are written from there. The checks read one stored copy of the fact columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1976 -> 1332 s, shuffle 7.37 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.36 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 339 -> 537 MB; at 6 GB of input CPU 8163 -> 5147 s, shuffle 48.04 -> 30.88 GB, spill 1.68 -> 0.07 GB, read 14.76 -> 8.23 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 1409 -> 1007 MB; with hot keys, at 1 GB of input CPU 1666 -> 1445 s, shuffle 7.42 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.36 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 372 -> 537 MB.

@@ -102,14 +102,15 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return lines.join(latest, on=["name", "source_file"], how="left_semi")
 
 
-def newest_versions(lines: DataFrame, order: str) -> DataFrame:
+def newest_versions(lines: DataFrame, order: str, *within: str) -> DataFrame:
     """Lines of each order's latest export file, each `line_uid` once, by one shuffle.
 
     For the parts of stored tables, which may hold lines that come again.  `order` is the
-    column with the order's name.
+    column with the order's name.  Rows are dealt out by the columns `within`, if given, which
+    are the same for all lines of an order; so they can be written by part without another shuffle.
     """
-    together = lines.repartition(order).dropDuplicates([order, "line_uid"])
-    latest = F.max("source_file").over(Window.partitionBy(order))
+    together = lines.repartition(*(within or [order])).dropDuplicates([order, *within, "line_uid"])
+    latest = F.max("source_file").over(Window.partitionBy(order, *within))
     # Lines without a name belong to no order.
     return together.filter(F.col(order).isNotNull()).withColumn("_latest", latest).filter(F.col("source_file") == F.col("_latest")).drop("_latest")
 

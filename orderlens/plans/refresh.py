@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from orderlens.plans import quality, star
 from orderlens.plans.orders import newest_versions
 from orderlens.session import checkpoint_dir
-from orderlens.sources.outputs import output_dir
+from orderlens.sources.outputs import kept, output_dir
 from orderlens.sources.parted import ORDERS_PER_PART, PART, PartedTable, order_part
 from orderlens.sources.tables import ORDER_LINES_SCHEMA, ORDER_RETURNS_SCHEMA
 
 CUSTOMER_PARTS = 16
+PART_SLICES = 4  # tasks that share the lines of one part
 _PRODUCT_LINES = ["line_uid", "source_file", "name", "lineitem_name", "lineitem_price", "lineitem_quantity"]
 _CHANGES = {"status": "financial_status", "revenue": "total", "cohort_month": "cohort_month"}
 
@@ -42,6 +43,11 @@ def _cohort(first_month: Column) -> Column:
     return F.when(F.col("order_date").isNotNull(), first_month)
 
 
+def _before(change: str) -> list[Column]:
+    """What happens to stored orders, and their values before it."""
+    return [F.lit(change).alias("change"), *[F.col(c).alias(f"old_{name}") for name, c in _CHANGES.items()]]
+
+
 class StoredWarehouse:
     """The star schema in a folder: orders, current product lines and customers are stored, the rest follows from them."""
 
@@ -56,8 +62,8 @@ class StoredWarehouse:
 
     def _apply_lines(self, lines: DataFrame) -> None:
         new = lines.select(*_PRODUCT_LINES).withColumn(PART, order_part(F.col("name"), self.span))
-        old = self.lines.read_parts_of(new)
-        self.lines.replace(newest_versions(old.unionByName(new), "name"))
+        every = self.lines.read_parts_of(new).unionByName(new).withColumn("_slice", F.pmod(F.xxhash64("name"), F.lit(PART_SLICES)))
+        self.lines.replace(newest_versions(every, "name", PART, "_slice"), dealt=True)
 
     def apply(self, lines: DataFrame, returns: DataFrame) -> DataFrame:
         """Apply the lines of new export files; returns the orders that changed.
@@ -68,44 +74,34 @@ class StoredWarehouse:
         """
         checkpoint_dir(self.spark)
         held = self.orders.read()
-        later = held.select("order_name", F.col("latest_file").alias("held_file"))
+        # New orders carry what is stored of them, so that it needn't be looked up again.
+        stored = held.select("order_name", F.col("latest_file").alias("held_file"), F.col("email_key").alias("old_email"), *_before("replaced"))
         new = (
-            _orders(lines, returns).join(later, "order_name", "left").filter(F.coalesce(F.col("latest_file") >= F.col("held_file"), F.lit(True)))
+            _orders(lines, returns).join(stored, "order_name", "left").filter(F.coalesce(F.col("latest_file") >= F.col("held_file"), F.lit(True)))
             .drop("held_file").withColumn(PART, order_part(F.col("order_name"), self.span)).checkpoint()
         )
-        replaced = held.join(new.select("order_name"), "order_name", "left_semi").checkpoint()
-        emails = new.select("email_key").union(replaced.select("email_key")).filter("email_key is not null").distinct()
-        kept = held.join(new.select("order_name"), "order_name", "left_anti").join(emails, "email_key", "left_semi").checkpoint()
-        totals = star.customer_totals(kept.drop("cohort_month").unionByName(new)).checkpoint()
+        emails = new.select("email_key").union(new.select("old_email")).filter("email_key is not null").distinct()
+        # By email first: few stored orders are left for the second join.
+        kept = held.join(emails, "email_key", "left_semi").join(new.select("order_name"), "order_name", "left_anti").checkpoint()
+        totals = star.customer_totals(kept.unionByName(new, allowMissingColumns=True)).checkpoint()
         months = totals.select("email_key", F.trunc("first_order_date", "MM").alias("first_month"))
 
-        moved = (
-            kept.join(months, "email_key").withColumn("new_month", _cohort(F.col("first_month")))
-            .filter(~F.col("cohort_month").eqNullSafe(F.col("new_month"))).checkpoint()
-        )
-        after = new.join(months, "email_key", "left").withColumn("cohort_month", _cohort(F.col("first_month"))).drop("first_month")
-        after = after.unionByName(moved.drop("cohort_month", "first_month").withColumnRenamed("new_month", "cohort_month")).checkpoint()
-        changes = self._changes(after, replaced, moved).checkpoint()
+        moved = kept.join(months, "email_key").filter(~F.col("cohort_month").eqNullSafe(_cohort(F.col("first_month")))).select("*", *_before("cohort moved"))
+        after = new.drop("old_email").join(months, "email_key", "left").unionByName(moved.drop("cohort_month"))
+        after = after.withColumn("cohort_month", _cohort(F.col("first_month"))).drop("first_month").checkpoint()
 
         self._apply_lines(lines)
         others = self._customers().drop(PART, "customer_id").join(emails, "email_key", "left_anti")
         # Emails whose last order went to another one keep a row without orders, so that their part is replaced too.
-        gone = emails.join(totals, "email_key", "left_anti").withColumn("num_orders", F.lit(0).cast("long"))
+        left = new.filter(~F.col("old_email").eqNullSafe(F.col("email_key"))).select(F.col("old_email").alias("email_key")).dropna().distinct()
+        gone = left.join(totals, "email_key", "left_anti").withColumn("num_orders", F.lit(0).cast("long"))
         customers = star.number_customers(others.unionByName(totals)).unionByName(gone, allowMissingColumns=True)
         self.customers.replace(customers.withColumn(PART, F.pmod(F.xxhash64("email_key"), F.lit(CUSTOMER_PARTS)).cast("int")))
         untouched = self.orders.read_parts_of(after).join(after.select("order_name"), "order_name", "left_anti")
-        self.orders.replace(untouched.unionByName(after))
-        return changes
-
-    @staticmethod
-    def _changes(after: DataFrame, replaced: DataFrame, moved: DataFrame) -> DataFrame:
-        values = lambda prefix: [F.col(c).alias(f"{prefix}_{name}") for name, c in _CHANGES.items()]
-        before = replaced.select("order_name", F.lit("replaced").alias("change"), *values("old")).union(
-            moved.select("order_name", F.lit("cohort moved"), *values("old"))
-        )
-        return after.select("order_name", *values("new")).join(before, "order_name", "left").select(
+        self.orders.replace(untouched.unionByName(after.select(*untouched.columns)))
+        return after.select(
             F.col("order_name").alias("order_id"), F.coalesce("change", F.lit("added")).alias("change"),
-            *[f"{side}_{name}" for name in _CHANGES for side in ("old", "new")],
+            *[x for name, c in _CHANGES.items() for x in (f"old_{name}", F.col(c).alias(f"new_{name}"))],
         )
 
     def _customers(self) -> DataFrame:
@@ -135,6 +131,7 @@ def refresh_warehouse(lines: DataFrame, returns: DataFrame, folder: str) -> tupl
         warehouse.apply(earlier, returns)
     changes = warehouse.apply(lines.filter(F.col("source_file") == newest), returns)
     tables = warehouse.star
+    tables.use(fact_orders=kept(tables.fact_orders.select(*quality.CHECKED_COLUMNS)))  # nearly every check reads it
     checks = quality.warehouse_validation(tables.fact_orders, tables.dim_customers, tables.dim_date, lines)
     return warehouse, changes, checks
 

@@ -105,11 +105,13 @@ class PartedTable:
         self.recover()
         return self.read([r[0] for r in rows.select(PART).distinct().collect()] if self._exists(self.path) else None)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, dealt: bool = False) -> None:
         """Put `rows`, all rows of the parts that they name, in place of what these parts hold.
 
-        A part that no row names stays as it is; it can't be emptied.
+        A part that no row names stays as it is; it can't be emptied.  With `dealt`, each part's
+        rows already lie in few partitions and aren't shuffled.
         """
         update = os.path.join(self.staged, uuid.uuid4().hex)
-        rows.select(*self.schema.fieldNames()).repartition(PART).write.partitionBy(PART).parquet(update)
+        rows = rows.select(*self.schema.fieldNames())
+        (rows if dealt else rows.repartition(PART)).write.partitionBy(PART).parquet(update)
         self._finish(update)

@@ -38,6 +38,9 @@ def test_stored_and_new_lines_are_merged_in_one_shuffle(spark):
     found = newest_versions(lines, "name")
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted(r["line_uid"] for r in found.collect()) == [2, 3, 4]
+    sliced = newest_versions(lines.selectExpr("*", "hash(name) % 2 AS slice"), "name", "slice")
+    assert sliced._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(r["line_uid"] for r in sliced.collect()) == [2, 3, 4]
 
 
 def test_order_fields_that_a_job_leaves_out_are_not_read(spark, scratch_dir):

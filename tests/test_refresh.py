@@ -10,6 +10,7 @@ from compare import normalized
 from conftest import data_root
 from orderlens.plans.refresh import StoredWarehouse, refresh_warehouse
 from orderlens.plans.star import Star
+from orderlens.sources.parted import PartedTable
 from orderlens.sources.tables import ORDER_LINES_SCHEMA, ORDER_RETURNS_SCHEMA, Inputs
 
 TABLES = ["fact_orders_cohort", "dim_customers", "dim_date", "dim_location", "dim_products", "order_products"]
@@ -48,6 +49,21 @@ def export(spark):
     return lines
 
 
+def test_first_build_shuffles_its_lines_once_to_store_them(spark, export, scratch_dir, monkeypatch):
+    plans, replace = {}, PartedTable.replace
+
+    def planned(table, rows, dealt=False):
+        plans[os.path.basename(table.path)] = (dealt, rows._jdf.queryExecution().executedPlan().toString())
+        replace(table, rows, dealt)
+
+    monkeypatch.setattr(PartedTable, "replace", planned)
+    lines = export(("1", "#1", "b@x.org", "2024-03-05", "10.00", "paid", "Soap"), ("1", "#2", None, None, "5.00", "pending", "Towel"))
+    StoredWarehouse(spark, f"{scratch_dir}/w").apply(lines, spark.createDataFrame([], ORDER_RETURNS_SCHEMA))
+    dealt, plan = plans["lines"]
+    assert dealt and plan.count("Exchange") == 1
+    assert "Join" not in plans["orders"][1]  # nothing is stored yet
+
+
 def test_late_orders_move_cohorts_and_a_second_run_changes_nothing(spark, export, scratch_dir):
     returns = spark.createDataFrame([], ORDER_RETURNS_SCHEMA)
     first = export(("1", "#1", "b@x.org", "2024-03-05", "10.00", "paid", "Soap"), ("1", "#2", "c@x.org", "2024-03-06", "5.00", "pending", "Towel"),
